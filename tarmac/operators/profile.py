@@ -308,3 +308,107 @@ def volume_delay_sample(df: DataFrame, n: int = 3000, seed: int = SEED) -> DataF
     return eligible.orderBy(key).limit(n)
 
 
+
+
+# Reference SQL of the profile checks, over the raw table registered as ``arrival_stats``.
+def _summary_sql(exprs: dict[str, str], source: str = "arrival_stats") -> str:
+    parts = []
+    for name, e in exprs.items():
+        parts.append(f"""
+SELECT '{name}' AS column_name, COUNT(v) AS count, AVG(v) AS mean, STDDEV_SAMP(v) AS std,
+       MIN(v) AS min, QUANTILE_CONT(v, 0.25) AS p25, QUANTILE_CONT(v, 0.5) AS p50,
+       QUANTILE_CONT(v, 0.75) AS p75, MAX(v) AS max
+FROM (SELECT CAST({e} AS DOUBLE) AS v FROM {source})""")
+    return "\nUNION ALL".join(parts)
+
+
+DESCRIBE_NUMERIC_SQL = _summary_sql({c: c for c in DESCRIBE_COLS})
+FEATURE_SUMMARY_SQL = _summary_sql({
+    "delay_rate": "CASE WHEN arr_flights <> 0 THEN arr_del15 / arr_flights END",
+    "cancel_rate": "CASE WHEN arr_flights <> 0 THEN arr_cancelled / arr_flights END",
+    "carrier_share": "CASE WHEN arr_delay <> 0 THEN carrier_delay / arr_delay END",
+    "weather_share": "CASE WHEN arr_delay <> 0 THEN weather_delay / arr_delay END",
+    "month_sin": "sin(2.0 * pi() * month / 12.0)",
+    "month_cos": "cos(2.0 * pi() * month / 12.0)",
+    "is_peak_season": "CASE WHEN month IN (6, 7, 8, 12) THEN 1 ELSE 0 END",
+})
+PERIOD_COVERAGE_SQL = """
+SELECT DISTINCT 'year' AS kind, year AS value FROM arrival_stats WHERE year IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'month', month FROM arrival_stats WHERE month IS NOT NULL
+"""
+ENTITY_CARDINALITY_SQL = """
+SELECT COUNT(DISTINCT carrier) AS carriers, COUNT(DISTINCT airport) AS airports FROM arrival_stats
+"""
+ROWS_PER_YEAR_SQL = """
+SELECT year, COUNT(*) AS rows FROM arrival_stats WHERE year IS NOT NULL GROUP BY year
+"""
+MISSING_VALUE_REPORT_SQL = """
+WITH c AS (
+  UNPIVOT (SELECT """ + ", ".join(
+    f"COUNT(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in
+    ["year", "month", "carrier", "carrier_name", "airport", "airport_name"] + MEASURE_COLS
+    + ["release_id"]) + """ FROM arrival_stats)
+  ON COLUMNS(*) INTO NAME column_name VALUE missing),
+     t AS (SELECT COUNT(*) AS total FROM arrival_stats)
+SELECT column_name, missing, 100.0 * missing / total AS pct,
+       CAST(ROW_NUMBER() OVER (ORDER BY 100.0 * missing / total DESC, column_name) AS INTEGER) AS rank
+FROM c, t WHERE missing > 0
+"""
+DUPLICATE_KEY_COUNT_SQL = """
+SELECT CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) AS duplicate_rows
+FROM (SELECT COUNT(*) AS n FROM arrival_stats GROUP BY year, month, carrier, airport)
+"""
+DELAYED_EXCEEDS_FLIGHTS_SQL = "SELECT * FROM arrival_stats WHERE arr_del15 > arr_flights"
+CAUSE_COUNT_RECONCILIATION_SQL = """
+SELECT MAX(ABS(COALESCE(carrier_ct, 0) + COALESCE(weather_ct, 0) + COALESCE(nas_ct, 0)
+               + COALESCE(security_ct, 0) + COALESCE(late_aircraft_ct, 0) - arr_del15)) AS max_abs_gap,
+       COUNT(*) AS rows_checked
+FROM arrival_stats WHERE arr_del15 IS NOT NULL
+"""
+
+
+def _histogram_sql(values: str, bins: int, group: str = "'x'") -> str:
+    return f"""
+WITH v AS ({values}),
+     b AS (SELECT g, CASE WHEN MIN(x) = MAX(x) THEN MIN(x) - 0.5 ELSE MIN(x) END AS lo,
+                  CASE WHEN MIN(x) = MAX(x) THEN MAX(x) + 0.5 ELSE MAX(x) END AS hi
+           FROM v GROUP BY g),
+     w AS (SELECT g, lo, (hi - lo) / {bins}.0 AS w FROM b),
+     c AS (SELECT v.g, CAST(LEAST(FLOOR((x - lo) / w), {bins - 1}) AS INTEGER) AS bin,
+                  COUNT(*) AS rows
+           FROM v JOIN w ON v.g = w.g GROUP BY 1, 2),
+     grid AS (SELECT g, lo, w, CAST(range AS INTEGER) AS bin FROM w, range({bins}))
+SELECT grid.g AS column_name, grid.bin, lo + grid.bin * w AS lower, lo + (grid.bin + 1) * w AS upper,
+       CAST(COALESCE(c.rows, 0) AS BIGINT) AS rows
+FROM grid LEFT JOIN c ON grid.g = c.g AND grid.bin = c.bin
+"""
+
+
+DELAYED_HISTOGRAM_SQL = ("SELECT bin, lower, upper, rows FROM (" + _histogram_sql(
+    "SELECT 'x' AS g, arr_del15 AS x FROM arrival_stats WHERE arr_del15 IS NOT NULL", 60) + ")")
+LOG_DELAYED_HISTOGRAM_SQL = ("SELECT bin, lower, upper, rows FROM (" + _histogram_sql(
+    "SELECT 'x' AS g, ln(1 + arr_del15) AS x FROM arrival_stats WHERE arr_del15 > -1", 60) + ")")
+NUMERIC_HISTOGRAMS_SQL = _histogram_sql(" UNION ALL ".join(
+    f"SELECT '{c}' AS g, {c} AS x FROM arrival_stats WHERE {c} IS NOT NULL"
+    for c in HISTOGRAM_COLS), 50)
+DELAY_RATE_DISTRIBUTION_SQL = ("SELECT bin, lower, upper, rows, (SELECT MEDIAN(arr_del15 / arr_flights) "
+                               "FROM arrival_stats WHERE arr_flights <> 0) AS median FROM ("
+                               + _histogram_sql(
+                                   "SELECT 'x' AS g, arr_del15 / arr_flights AS x FROM arrival_stats "
+                                   "WHERE arr_flights <> 0 AND arr_del15 IS NOT NULL", 60) + ")")
+CORRELATION_MATRIX_SQL = "\nUNION ALL".join(f"""
+SELECT '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN REGR_COUNT({a}, {b}) >= 2 AND REGR_SXX({a}, {b}) > 0 AND REGR_SYY({a}, {b}) > 0
+            THEN GREATEST(-1.0, LEAST(1.0, REGR_SXY({a}, {b}) / SQRT(REGR_SXX({a}, {b}) * REGR_SYY({a}, {b}))))
+            END AS corr,
+       CAST(REGR_COUNT({a}, {b}) AS BIGINT) AS n_rows
+FROM arrival_stats""" for i, a in enumerate(MEASURE_COLS) for b in MEASURE_COLS[:i])
+PREVIEW_ROWS_SQL = """
+SELECT *, CAST(ROW_NUMBER() OVER (ORDER BY year NULLS FIRST, month NULLS FIRST, carrier NULLS FIRST,
+       airport NULLS FIRST, release_id NULLS FIRST) AS INTEGER) AS rank
+FROM arrival_stats
+ORDER BY year NULLS FIRST, month NULLS FIRST, carrier NULLS FIRST, airport NULLS FIRST,
+         release_id NULLS FIRST
+LIMIT 5
+"""

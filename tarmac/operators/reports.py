@@ -144,3 +144,113 @@ def cause_mix_by_year(df: DataFrame) -> DataFrame:
     total = sum((F.col(m) for _, _, m in CAUSES), F.lit(0.0))
     return (_causes_long(sums.withColumn("_total", total), ["year", "_total"])
             .select("year", "cause", "minutes", ratio("minutes", "_total").alias("share")))
+
+
+# Reference SQL of the reports, over the raw table registered as ``arrival_stats``.
+YEARLY_DELAY_RATE_SQL = """
+SELECT year, COALESCE(SUM(arr_flights), 0) AS total_flights,
+       COALESCE(SUM(arr_del15), 0) AS total_delayed,
+       CASE WHEN COALESCE(SUM(arr_flights), 0) <> 0
+            THEN COALESCE(SUM(arr_del15), 0) / COALESCE(SUM(arr_flights), 0) END AS delay_rate
+FROM arrival_stats WHERE year IS NOT NULL GROUP BY year
+"""
+
+MONTHLY_SEASONALITY_SQL = """
+SELECT month,
+       CASE WHEN month BETWEEN 1 AND 12 THEN
+            ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month] END
+            AS month_name,
+       COALESCE(SUM(arr_flights), 0) AS total_flights,
+       COALESCE(SUM(arr_del15), 0) AS total_delayed,
+       CASE WHEN COALESCE(SUM(arr_flights), 0) <> 0
+            THEN COALESCE(SUM(arr_del15), 0) / COALESCE(SUM(arr_flights), 0) END AS delay_rate
+FROM arrival_stats WHERE month IS NOT NULL GROUP BY month
+"""
+
+YEAR_MONTH_PIVOT_SQL = """
+SELECT year, """ + ",\n       ".join(
+    f"AVG(CASE WHEN month = {m} AND arr_flights <> 0 THEN arr_del15 / arr_flights END) AS m{m:02d}"
+    for m in range(1, 13)) + """
+FROM arrival_stats WHERE year IS NOT NULL AND month BETWEEN 1 AND 12 GROUP BY year
+"""
+
+
+def _ranking_sql(name_col: str, min_flights: int) -> str:
+    return f"""
+WITH g AS (
+  SELECT {name_col} AS name, COALESCE(SUM(arr_flights), 0) AS total_flights,
+         COALESCE(SUM(arr_del15), 0) AS total_delayed
+  FROM arrival_stats WHERE {name_col} IS NOT NULL GROUP BY {name_col})
+SELECT name, total_flights, total_delayed,
+       CASE WHEN total_flights <> 0 THEN total_delayed / total_flights END AS delay_rate,
+       CAST(ROW_NUMBER() OVER (ORDER BY CASE WHEN total_flights <> 0
+            THEN total_delayed / total_flights END DESC NULLS LAST, name) AS INTEGER) AS rank
+FROM g WHERE total_flights > {min_flights}
+"""
+
+
+CARRIER_DELAY_RANKING_SQL = _ranking_sql("carrier_name", 10000)
+AIRPORT_DELAY_RANKING_SQL = _ranking_sql("airport_name", 50000)
+WORST_AIRPORTS_SQL = f"SELECT * FROM ({AIRPORT_DELAY_RANKING_SQL}) WHERE rank <= 15"
+BEST_AIRPORTS_SQL = f"""
+WITH r AS ({AIRPORT_DELAY_RANKING_SQL}), t AS (
+  SELECT * FROM r WHERE rank > (SELECT COUNT(*) FROM r) - 15)
+SELECT name, total_flights, total_delayed, delay_rate,
+       CAST(ROW_NUMBER() OVER (ORDER BY delay_rate DESC NULLS LAST, name) AS INTEGER) AS rank
+FROM t
+"""
+CARRIER_VS_MEDIAN_SQL = f"""
+WITH r AS ({CARRIER_DELAY_RANKING_SQL}), m AS (SELECT MEDIAN(delay_rate) AS median_rate FROM r)
+SELECT name, delay_rate, median_rate, COALESCE(delay_rate > median_rate, FALSE) AS above_median
+FROM r, m
+"""
+
+
+def _top_names_sql(measure: str, k: int) -> str:
+    return f"""
+WITH g AS (SELECT carrier_name, COALESCE(SUM({measure}), 0) AS total
+           FROM arrival_stats WHERE carrier_name IS NOT NULL GROUP BY carrier_name),
+     r AS (SELECT carrier_name, total,
+                  CAST(ROW_NUMBER() OVER (ORDER BY total DESC, carrier_name) AS INTEGER) AS rank
+           FROM g)
+SELECT * FROM r WHERE rank <= {k}
+"""
+
+
+TOP_CARRIERS_BY_DELAYS_SQL = _top_names_sql("arr_del15", 15)
+TOP_CARRIERS_BY_VOLUME_SQL = _top_names_sql("arr_flights", 5)
+TOP_CARRIER_TREND_SQL = f"""
+WITH top AS ({TOP_CARRIERS_BY_VOLUME_SQL})
+SELECT year, carrier_name,
+       AVG(CASE WHEN arr_flights <> 0 THEN arr_del15 / arr_flights END) AS mean_delay_rate
+FROM arrival_stats WHERE year IS NOT NULL AND carrier_name IN (SELECT carrier_name FROM top)
+GROUP BY year, carrier_name
+"""
+
+_CAUSE_ROWS = """
+  SELECT 'Carrier' AS cause, carrier_delay AS m, year FROM arrival_stats UNION ALL
+  SELECT 'Weather', weather_delay, year FROM arrival_stats UNION ALL
+  SELECT 'NAS', nas_delay, year FROM arrival_stats UNION ALL
+  SELECT 'Security', security_delay, year FROM arrival_stats UNION ALL
+  SELECT 'Late Aircraft', late_aircraft_delay, year FROM arrival_stats"""
+
+CAUSE_TOTALS_SQL = f"""
+WITH c AS ({_CAUSE_ROWS}),
+     t AS (SELECT cause, COALESCE(SUM(m), 0) AS minutes FROM c GROUP BY cause)
+SELECT cause, minutes,
+       CASE WHEN SUM(minutes) OVER () <> 0 THEN minutes / SUM(minutes) OVER () END AS share
+FROM t
+"""
+CAUSE_MEANS_SQL = f"""
+WITH c AS ({_CAUSE_ROWS})
+SELECT cause, AVG(m) AS mean_minutes FROM c GROUP BY cause
+"""
+CAUSE_MIX_BY_YEAR_SQL = f"""
+WITH c AS ({_CAUSE_ROWS}),
+     t AS (SELECT year, cause, COALESCE(SUM(m), 0) AS minutes FROM c
+           WHERE year IS NOT NULL GROUP BY year, cause)
+SELECT year, cause, minutes,
+       CASE WHEN SUM(minutes) OVER (PARTITION BY year) <> 0
+            THEN minutes / SUM(minutes) OVER (PARTITION BY year) END AS share
+FROM t
+"""

@@ -16,9 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tarmac.config import LAGS, ROLLING_ROWS
+from tarmac.config import LAGS, MEASURE_COLS, ROLLING_ROWS, TEMPORAL_COLS
 from tarmac.operators.sequence import sequence_lags
 
+# Rows tied on every sort key (one key published twice in a release) are ordered by their
+# figures, so results never depend on how Spark happens to read the files.
+TIE_BREAK = list(MEASURE_COLS)
+
 ROLLING_SOURCES = [
     ("rolling_arrivals_3", "arr_flights"),
     ("rolling_late_aircraft_3", "late_aircraft_share"),
@@ -36,17 +40,18 @@ def _prior_mean(col: str, frame) -> F.Column:
     return F.when(F.count(col).over(frame) == ROLLING_ROWS, F.avg(col).over(frame))
 
 
-def add_airport_rolling_means(panel: DataFrame) -> DataFrame:
+def add_airport_rolling_means(panel: DataFrame, tie: list[str] = ()) -> DataFrame:
     """Means of three prior rows per airport, rows ordered by date, carrier, release."""
     frame = (Window.partitionBy("airport")
-             .orderBy("flight_date", "carrier", "release_id")
+             .orderBy("flight_date", "carrier", "release_id", *TIE_BREAK, *tie)
              .rowsBetween(-ROLLING_ROWS, -1))
     return panel.withColumns({out: _prior_mean(src, frame) for out, src in ROLLING_SOURCES})
 
 
-def add_route_lags(panel: DataFrame, rate: str = "delay_rate") -> DataFrame:
+def add_route_lags(panel: DataFrame, rate: str = "delay_rate", tie: list[str] = ()) -> DataFrame:
     """``lagK_delay``: the rate K rows earlier on the same route (airport, carrier)."""
-    w = Window.partitionBy("airport", "carrier").orderBy("flight_date", "release_id")
+    w = Window.partitionBy("airport", "carrier").orderBy("flight_date", "release_id",
+                                                          *TIE_BREAK, *tie)
     return panel.withColumns({f"lag{k}_delay": F.lag(rate, k).over(w) for k in LAGS})
 
 
@@ -64,8 +69,12 @@ def temporal_feature_table(panel: DataFrame) -> DataFrame:
     The airport window runs first: its hash partitioning on ``airport`` also satisfies the
     route window (airport, carrier), so the panel is shuffled once.
     """
-    with_means = add_airport_rolling_means(panel)
-    return add_interactions(add_route_lags(with_means))
+    # Exact repeats tie on every column; one id per row, fixed before the shuffle, puts
+    # them in the same relative order in both windows.
+    rows = panel.withColumn("_row", F.monotonically_increasing_id())
+    with_means = add_airport_rolling_means(rows, ["_row"])
+    out = add_interactions(add_route_lags(with_means, tie=["_row"]))
+    return out.select(*panel.columns, *TEMPORAL_COLS)
 
 
 def temporal_features(panel: DataFrame, observation: Observation | None = None) -> DataFrame:
@@ -90,12 +99,13 @@ def temporal_features(panel: DataFrame, observation: Observation | None = None)
 
 def airport_lags(panel: DataFrame) -> DataFrame:
     """Lagged delay rates per airport across its carriers (panel without a carrier key)."""
-    w = Window.partitionBy("airport").orderBy("flight_date", "carrier", "release_id")
+    w = Window.partitionBy("airport").orderBy("flight_date", "carrier", "release_id", *TIE_BREAK)
     return panel.withColumns({f"lag{k}_delay": F.lag("delay_rate", k).over(w)
                               for k in LAGS}).select(LAG_OUTPUT_COLS)
 
 
-_GLOBAL_ORDER = dict(coarse=["flight_date"], fine=["airport"], rest=["carrier", "release_id"])
+_GLOBAL_ORDER = dict(coarse=["flight_date"], fine=["airport"],
+                     rest=["carrier", "release_id", *TIE_BREAK])
 
 
 def global_lags(panel: DataFrame) -> DataFrame:
@@ -119,3 +129,61 @@ def global_rolling_means(panel: DataFrame) -> DataFrame:
             total = total + v
         out[name] = F.when(all_present, total / F.lit(float(ROLLING_ROWS)))
     return lagged.withColumns(out).select(ROLLING_OUTPUT_COLS)
+
+
+# Reference SQL over the raw table registered as ``arrival_stats``; ``{panel}`` is the
+# cleaned panel query.
+def _panel_sql() -> str:
+    from tarmac.operators.prepare import PREPARE_PANEL_SQL
+    return PREPARE_PANEL_SQL
+
+
+_TB = ", ".join(f"{c} NULLS FIRST" for c in TIE_BREAK)
+
+TEMPORAL_FEATURES_SQL = f"""
+WITH p AS MATERIALIZED (SELECT *, ROW_NUMBER() OVER () AS _row FROM ({_panel_sql()})),
+f AS (
+  SELECT p.*,
+    LAG(delay_rate, 1) OVER r AS lag1_delay,
+    LAG(delay_rate, 2) OVER r AS lag2_delay,
+    LAG(delay_rate, 3) OVER r AS lag3_delay,
+    CASE WHEN COUNT(arr_flights) OVER a = 3 THEN AVG(arr_flights) OVER a END AS rolling_arrivals_3,
+    CASE WHEN COUNT(late_aircraft_share) OVER a = 3 THEN AVG(late_aircraft_share) OVER a END
+      AS rolling_late_aircraft_3,
+    CASE WHEN COUNT(cancel_rate) OVER a = 3 THEN AVG(cancel_rate) OVER a END AS rolling_cancel_rate_3,
+    arr_flights * weather_share AS traffic_weather_interaction,
+    arr_flights * is_peak_season AS traffic_peak_interaction
+  FROM p
+  WINDOW r AS (PARTITION BY airport, carrier ORDER BY flight_date, release_id, {_TB}, _row),
+         a AS (PARTITION BY airport ORDER BY flight_date, carrier, release_id, {_TB}, _row
+               ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING))
+SELECT * EXCLUDE (_row) FROM f WHERE COLUMNS(*) IS NOT NULL
+"""
+
+AIRPORT_LAGS_SQL = f"""
+WITH p AS ({_panel_sql()})
+SELECT year, month, carrier, airport, release_id, delay_rate,
+  LAG(delay_rate, 1) OVER w AS lag1_delay, LAG(delay_rate, 2) OVER w AS lag2_delay,
+  LAG(delay_rate, 3) OVER w AS lag3_delay
+FROM p WINDOW w AS (PARTITION BY airport ORDER BY flight_date, carrier, release_id, {_TB})
+"""
+
+GLOBAL_LAGS_SQL = f"""
+WITH p AS ({_panel_sql()})
+SELECT year, month, carrier, airport, release_id, delay_rate,
+  LAG(delay_rate, 1) OVER w AS lag1_delay, LAG(delay_rate, 2) OVER w AS lag2_delay,
+  LAG(delay_rate, 3) OVER w AS lag3_delay
+FROM p WINDOW w AS (ORDER BY flight_date NULLS FIRST, airport NULLS FIRST, carrier NULLS FIRST,
+                    release_id NULLS FIRST, {_TB})
+"""
+
+GLOBAL_ROLLING_MEANS_SQL = f"""
+WITH p AS ({_panel_sql()})
+SELECT year, month, carrier, airport, release_id,
+  CASE WHEN COUNT(arr_flights) OVER w = 3 THEN AVG(arr_flights) OVER w END AS rolling_arrivals_3,
+  CASE WHEN COUNT(late_aircraft_share) OVER w = 3 THEN AVG(late_aircraft_share) OVER w END
+    AS rolling_late_aircraft_3,
+  CASE WHEN COUNT(cancel_rate) OVER w = 3 THEN AVG(cancel_rate) OVER w END AS rolling_cancel_rate_3
+FROM p WINDOW w AS (ORDER BY flight_date NULLS FIRST, airport NULLS FIRST, carrier NULLS FIRST,
+                    release_id NULLS FIRST, {_TB} ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+"""

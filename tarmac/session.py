@@ -20,7 +20,7 @@ def local_session(app_name: str = "tarmac", cores: int | str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "12g")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     # A local session has no shared folder of its own; give it a fresh scratch one.
@@ -28,6 +28,7 @@ def local_session(app_name: str = "tarmac", cores: int | str = "*",
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -48,6 +49,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tarmac`` importable on the workers of a session that lacks it.
+
+    Clusters normally install the package or pass it with ``--py-files``; this helper
+    zips the package the driver imported and registers it with ``addPyFile``.
+    """
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="tarmac-pkg-"), "tarmac.zip")
+    with zipfile.ZipFile(out, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    spark.sparkContext.addPyFile(out)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared checkpoint folder for a written table."""
     base = ensure_checkpoint_dir(spark)
