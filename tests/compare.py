@@ -20,7 +20,7 @@ def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if not isinstance(v, (list, tuple, np.ndarray)) and pd.isna(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -45,8 +45,13 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, round(v, 6)) if isinstance(v, float)
-                 else (1, str(v)) for v in row)
+    def one(v):
+        if v is None:
+            return (0, 0.0, "")
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            return (1, round(float(v), 6), "")
+        return (2, 0.0, str(v))
+    return tuple(one(v) for v in row)
 
 
 def _close(a, b, rel=1e-6, abs_=1e-9) -> bool:
