@@ -89,3 +89,23 @@ class LinearModel:
         rows = list(zip(self.features, map(float, self.weights))) + [("intercept",
                                                                      float(self.intercept))]
         return spark.createDataFrame(rows, "feature string, weight double")
+
+
+def _baseline_sql() -> str:
+    from tarmac.operators.holdout import HOLDOUT_FRAMES_SQL
+    return f"""
+WITH d AS ({HOLDOUT_FRAMES_SQL}),
+m AS (SELECT AVG(label) AS p, COUNT(*) AS n FROM d WHERE split = 'train'),
+t AS (SELECT label, LEAST(GREATEST(p, 0.0), 1.0) AS pred FROM d, m WHERE split = 'test')
+SELECT 'baseline_mean' AS model, AVG(ABS(pred - label)) AS mae,
+       SQRT(AVG((pred - label) * (pred - label))) AS rmse,
+       CASE WHEN VAR_POP(label) * COUNT(*) > 0
+            THEN 1 - SUM((pred - label) * (pred - label)) / (VAR_POP(label) * COUNT(*))
+            WHEN SUM((pred - label) * (pred - label)) = 0 THEN 1.0 ELSE 0.0 END AS r2,
+       (SELECT n FROM m) AS train_rows, COUNT(*) AS test_rows,
+       (SELECT LEAST(GREATEST(p, 0.0), 1.0) FROM m) AS prediction
+FROM t
+"""
+
+
+MEAN_BASELINE_SQL = _baseline_sql()

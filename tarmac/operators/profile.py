@@ -221,19 +221,20 @@ def delay_rate_distribution(df: DataFrame, bins: int = 60) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every pair of measures over rows where both are present.
 
-    All pairs come from one aggregation pass of co-moments; a pair with fewer than two
-    rows or a constant column gives NULL.
+    Each row is expanded into one (pair, a, b) row per pair inside the scan's stage, and
+    one grouped aggregation of co-moments (four functions, combined partially before the
+    shuffle) covers all pairs; the shuffle carries one row per pair and task. A pair with
+    fewer than two rows or a constant column gives NULL.
     """
     cols = cols or MEASURE_COLS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
-    aggs = []
-    for a, b in pairs:
-        y, x = F.col(a), F.col(b)
-        aggs.append(F.struct(
-            F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-            F.regr_count(y, x).alias("n_rows"), F.regr_sxy(y, x).alias("sxy"),
-            F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy")))
-    stats = df.agg(F.array(*aggs).alias("p")).select(F.explode("p").alias("p")).select("p.*")
+    expanded = df.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
+                 F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
+        for a, b in pairs])).alias("p")).select("p.*")
+    stats = expanded.groupBy("column_a", "column_b").agg(
+        F.regr_count("y", "x").alias("n_rows"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
     corr = F.when((F.col("n_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     return stats.select("column_a", "column_b",

@@ -25,6 +25,12 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.temporal_features(_panel(spark, data_dir))
 
 
+def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Split and dictionaries read the feature table several times: write it once to the
+    # shared checkpoint folder instead of re-running its windows for each read.
+    return _features(spark, data_dir).checkpoint(eager=True)
+
+
 # Preparation and features.
 def prepare_panel(spark, data_dir):
     return _panel(spark, data_dir)
@@ -55,11 +61,11 @@ def year_holdout(spark, data_dir):
 
 
 def category_codes(spark, data_dir):
-    return holdout.category_codes(_features(spark, data_dir))
+    return holdout.category_codes(_stored_features(spark, data_dir))
 
 
 def holdout_frames(spark, data_dir):
-    return holdout.holdout_frames(_features(spark, data_dir))
+    return holdout.holdout_frames(_stored_features(spark, data_dir))
 
 
 # Profile and quality checks of the raw table.
@@ -194,3 +200,34 @@ def cause_means(spark, data_dir):
 
 def cause_mix_by_year(spark, data_dir):
     return reports.cause_mix_by_year(_raw(spark, data_dir))
+
+
+# Release maintenance and validation.
+def release_upsert(spark, data_dir):
+    """Applies every release to a fresh current-panel table and returns that table."""
+    from tarmac.operators.releases import ReleaseUpserter
+    from tarmac.session import scratch_path
+    from tarmac.sources import read_releases
+    upserter = ReleaseUpserter(spark, scratch_path(spark, "current-panel"))
+    upserter.apply(_raw(spark, data_dir), read_releases(spark, data_dir), "all")
+    return upserter.panel()
+
+
+def quality_quarantine(spark, data_dir):
+    """Validates every raw row, writes the accepted and quarantined tables, returns all rows."""
+    import os
+
+    from tarmac.operators.quality import validate_rows, write_validated
+    from tarmac.session import scratch_path
+    from tarmac.sources import read_airports, read_carriers
+    out = scratch_path(spark, "quality")
+    validated = validate_rows(_raw(spark, data_dir), read_carriers(spark, data_dir),
+                              read_airports(spark, data_dir))
+    write_validated(validated, out)
+    accepted = spark.read.parquet(os.path.join(out, "accepted"))
+    quarantined = spark.read.parquet(os.path.join(out, "quarantined"))
+    from pyspark.sql import functions as F
+    ok = accepted.withColumn("reasons", F.array().cast("array<string>")) \
+        .withColumn("status", F.lit("ok"))
+    bad = quarantined.withColumn("status", F.lit("quarantined"))
+    return ok.unionByName(bad)
