@@ -8,6 +8,10 @@ histograms travel (bounded by nodes x features x bins), never rows; the fitted t
 back from task 0. If a task is lost the barrier stage restarts as a whole from the shuffled
 input, and the seeded sampling makes the rerun equal.
 
+Each exchange is a barrier ``allGather``, whose latency is about a second, so tasks are
+sized large (``rows_per_task``, two million rows by default): the number of exchanges is
+fixed by rounds x depth, and a task's histogram work per level should outweigh the wait.
+
 Growth policies:
 
 * ``depthwise``: every node of a level splits on its own best gain (level-wise trees).
@@ -34,7 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.config import FEATURE_COLS, SEED
-from tarmac.models.trees import AllReduce, GrowthParams, apply_tree, grow_tree, \
+from tarmac.models.trees import AllReduce, GrowthParams, apply_tree, bin_cells, grow_tree, \
     prediction_change, row_uniforms
 
 IMPORTANCE_KINDS = ("gain_share", "mean_gain", "split_count", "prediction_change")
@@ -64,7 +68,7 @@ class HistogramBooster:
     max_bins: int = 128
     seed: int = SEED
     importance: str = "gain_share"
-    rows_per_task: int = 500_000
+    rows_per_task: int = 2_000_000
     features: list[str] = field(default_factory=lambda: list(FEATURE_COLS))
     label: str = "label"
     key_cols: list[str] = field(default_factory=lambda: ["year", "month", "carrier", "airport",
@@ -121,6 +125,7 @@ def _train_rows(pdf: pd.DataFrame, edges, params: GrowthParams, cfg, allreduce):
     keys = pdf["_key"].to_numpy(dtype=np.int64).view(np.uint64)
     bins = _bin(x, edges)
     n_bins = max(len(e) for e in edges) + 1
+    cells = bin_cells(bins, n_bins)
     tot = allreduce(np.array([y.sum(), float(y.size)]))
     base = tot[0] / tot[1] if tot[1] > 0 else 0.0
     pred = np.full(y.size, base)
@@ -138,7 +143,7 @@ def _train_rows(pdf: pd.DataFrame, edges, params: GrowthParams, cfg, allreduce):
             k = max(1, int(round(colsample * n_feat)))
             mask[:] = False
             mask[np.random.default_rng([seed, r]).choice(n_feat, size=k, replace=False)] = True
-        tree = grow_tree(bins, grad, in_sample, mask, n_bins, params, rate, allreduce)
+        tree = grow_tree(bins, cells, grad, in_sample, mask, n_bins, params, rate, allreduce)
         pred += apply_tree(tree, bins)
         for _, f, g in tree.splits:
             gain_sum[f] += g

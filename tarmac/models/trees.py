@@ -64,6 +64,7 @@ class Tree:
     bin: np.ndarray         # rows with bin <= this go left
     value: np.ndarray       # leaf value (already scaled by the learning rate)
     splits: list = field(default_factory=list)   # (node, feature, gain)
+    cover: np.ndarray | None = None              # sampled rows reaching each node
 
 
 def _soft(g: np.ndarray, alpha: float) -> np.ndarray:
@@ -88,9 +89,11 @@ def _split_gains(hist: np.ndarray, feat_mask: np.ndarray, p: GrowthParams) -> np
     return np.where(ok, gain, -np.inf)
 
 
-def _histograms(bins, grad, node_of_row, nodes, n_bins, size, allreduce):
-    """Global (2, len(nodes), F, B) gradient and row-count histograms of ``nodes``."""
-    n_feat = bins.shape[1]
+def _histograms(cells, grad, node_of_row, nodes, n_feat, n_bins, size, allreduce):
+    """Global (2, len(nodes), F, B) gradient and row-count histograms of ``nodes``.
+
+    ``cells`` holds, per row and feature, ``feature * n_bins + bin``.
+    """
     slot = np.full(size, -1, dtype=np.int64)
     slot[nodes] = np.arange(len(nodes))
     local = np.zeros((2, len(nodes), n_feat, n_bins))
@@ -99,17 +102,29 @@ def _histograms(bins, grad, node_of_row, nodes, n_bins, size, allreduce):
     keep = s >= 0
     rows, s = rows[keep], s[keep]
     if rows.size:
-        flat = (s[:, None] * n_feat + np.arange(n_feat)[None, :]) * n_bins + bins[rows]
-        cells = len(nodes) * n_feat * n_bins
-        local[0] = np.bincount(flat.ravel(), weights=np.repeat(grad[rows], n_feat),
-                               minlength=cells).reshape(len(nodes), n_feat, n_bins)
-        local[1] = np.bincount(flat.ravel(), minlength=cells).reshape(len(nodes), n_feat, n_bins)
+        flat = (s * (n_feat * n_bins))[:, None] + cells[rows]
+        width = len(nodes) * n_feat * n_bins
+        weights = np.broadcast_to(grad[rows][:, None], flat.shape).ravel()
+        local[0] = np.bincount(flat.ravel(), weights=weights,
+                               minlength=width).reshape(len(nodes), n_feat, n_bins)
+        local[1] = np.bincount(flat.ravel(), minlength=width).reshape(len(nodes), n_feat, n_bins)
     return allreduce(local)
 
 
-def grow_tree(bins: np.ndarray, grad: np.ndarray, in_sample: np.ndarray, feat_mask: np.ndarray,
-              n_bins: int, p: GrowthParams, rate: float, allreduce: AllReduce) -> Tree:
-    """Grow one tree on the sampled rows; returns it with learning-rate-scaled leaves."""
+def bin_cells(bins: np.ndarray, n_bins: int) -> np.ndarray:
+    """Per row and feature, the histogram cell ``feature * n_bins + bin`` (computed once)."""
+    return (np.arange(bins.shape[1], dtype=np.int64) * n_bins)[None, :] + bins
+
+
+def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample: np.ndarray,
+              feat_mask: np.ndarray, n_bins: int, p: GrowthParams, rate: float,
+              allreduce: AllReduce) -> Tree:
+    """Grow one tree on the sampled rows; returns it with learning-rate-scaled leaves.
+
+    Each level exchanges histograms once. Only the smaller child of each split is counted;
+    its sibling's histogram is the parent's minus the child's.
+    """
+    n_feat = bins.shape[1]
     size = 2 ** (p.max_depth + 1) - 1
     feature = np.full(size, -1, dtype=np.int64)
     split_bin = np.zeros(size, dtype=np.int64)
@@ -117,15 +132,28 @@ def grow_tree(bins: np.ndarray, grad: np.ndarray, in_sample: np.ndarray, feat_ma
     node_h = np.zeros(size)
     node = np.where(in_sample, 0, -1).astype(np.int64)
     splits = []
-    # Root totals.
-    tot = allreduce(np.array([grad[in_sample].sum(), float(in_sample.sum())]))
-    node_g[0], node_h[0] = tot
     active = [0]
-    best = {}   # node -> (gain, feature, bin, gl, hl)
+    best = {}   # node -> (gain, feature, bin)
+    parent_hist = {}
     for depth in range(p.max_depth):
         if not active:
             break
-        hist = _histograms(bins, grad, node, active, n_bins, size, allreduce)
+        if depth == 0:
+            hist = _histograms(cells, grad, node, active, n_feat, n_bins, size, allreduce)
+            # Every row falls in one bin of feature 0: the root totals.
+            node_g[0], node_h[0] = hist[0, 0, 0].sum(), hist[1, 0, 0].sum()
+        else:
+            small = [min(n, n + 1, key=lambda c: node_h[c]) for n in active[::2]]
+            counted = _histograms(cells, grad, node, small, n_feat, n_bins, size, allreduce)
+            where = {n: i for i, n in enumerate(small)}
+            hist = np.empty((2, len(active), n_feat, n_bins))
+            for i, n in enumerate(active):
+                if n in where:
+                    hist[:, i] = counted[:, where[n]]
+                else:
+                    sibling = n + 1 if n % 2 == 1 else n - 1
+                    hist[:, i] = parent_hist[(n - 1) // 2] - counted[:, where[sibling]]
+        parent_hist = {n: hist[:, i] for i, n in enumerate(active)}
         gains = _split_gains(hist, feat_mask, p)
         if p.policy == "symmetric":
             # One split shared by the whole level: gains add up over its nodes; a node
@@ -200,9 +228,7 @@ def grow_tree(bins: np.ndarray, grad: np.ndarray, in_sample: np.ndarray, feat_ma
     with np.errstate(divide="ignore", invalid="ignore"):
         w = np.where(node_h > 0, -_soft(node_g, p.reg_alpha) / (node_h + p.reg_lambda), 0.0)
     value[leaf] = rate * w[leaf]
-    tree = Tree(feature, split_bin, value, splits)
-    tree.cover = node_h
-    return tree
+    return Tree(feature, split_bin, value, splits, node_h)
 
 
 def apply_tree(tree: Tree, bins: np.ndarray) -> np.ndarray:

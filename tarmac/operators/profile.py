@@ -7,6 +7,8 @@ reshaped to one row per column; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -218,28 +220,69 @@ def delay_rate_distribution(df: DataFrame, bins: int = 60) -> DataFrame:
 
 
 # ------------------------------------------------------------------------- correlation
+def _comoment_partials(cols: list[str]):
+    """Per task: pairwise counts, sums, sums of squares and cross-products as one row.
+
+    Entry [a, b] of each k x k matrix covers the rows where both columns a and b are
+    present, so every pair keeps its own rows.
+    """
+    k = len(cols)
+
+    def partials(batches):
+        acc = np.zeros((4, k, k))
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=np.float64, na_value=np.nan)
+            present = ~np.isnan(x)
+            xz = np.where(present, x, 0.0)
+            mask = present.astype(np.float64)
+            acc[0] += mask.T @ mask
+            acc[1] += xz.T @ mask
+            acc[2] += (xz * xz).T @ mask
+            acc[3] += xz.T @ xz
+        yield pd.DataFrame({"stat": [acc.ravel()]})
+
+    return partials
+
+
 def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every pair of measures over rows where both are present.
 
-    Each row is expanded into one (pair, a, b) row per pair inside the scan's stage, and
-    one grouped aggregation of co-moments (four functions, combined partially before the
-    shuffle) covers all pairs; the shuffle carries one row per pair and task. A pair with
-    fewer than two rows or a constant column gives NULL.
+    Each task folds its rows into pairwise co-moment matrices with NumPy (one row per
+    task); Spark sums those rows position by position, and the 105 pairs are read off the
+    summed vector. A pair with fewer than two rows or a constant column gives NULL.
     """
     cols = cols or MEASURE_COLS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[:i]]
-    expanded = df.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                 F.col(a).cast("double").alias("y"), F.col(b).cast("double").alias("x"))
-        for a, b in pairs])).alias("p")).select("p.*")
-    stats = expanded.groupBy("column_a", "column_b").agg(
-        F.regr_count("y", "x").alias("n_rows"), F.regr_sxy("y", "x").alias("sxy"),
-        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
-    corr = F.when((F.col("n_rows") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0),
+    k = len(cols)
+    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
+        _comoment_partials(cols), "stat array<double>")
+    sums = (parts.select(F.posexplode("stat").alias("pos", "v")).groupBy("pos")
+            .agg(F.sum("v").alias("v"))
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("s"))
+            .select(F.col("s.v").alias("s")))
+
+    def at(m: int, a: int, b: int):
+        return F.element_at("s", m * k * k + a * k + b + 1)
+
+    pairs = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols[:i]):
+            n, sa, sb = at(0, i, j), at(1, i, j), at(1, j, i)
+            saa, sbb, sab = at(2, i, j), at(2, j, i), at(3, i, j)
+            pairs.append(F.struct(
+                F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("n"),
+                saa.alias("saa"), sbb.alias("sbb"),
+                (sab - sa * sb / n).alias("sxy"), (saa - sa * sa / n).alias("syy"),
+                (sbb - sb * sb / n).alias("sxx")))
+    stats = sums.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    # Rounding can leave a constant column with a spread of a few ulps; treat a spread
+    # below 1e-12 of the raw second moment as none.
+    spread_x = F.col("sxx") > F.lit(1e-12) * F.col("sbb")
+    spread_y = F.col("syy") > F.lit(1e-12) * F.col("saa")
+    corr = F.when((F.col("n") >= 2) & spread_x & spread_y,
                   F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     return stats.select("column_a", "column_b",
                         F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
-                        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
+                        F.col("n").cast("long").alias("n_rows"))
 
 
 # -------------------------------------------------------------------- approximate stats
