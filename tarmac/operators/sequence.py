@@ -27,44 +27,45 @@ def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[
     k-th earlier row of the sequence supplies the value; the first k rows get NULL.
     Rows tied on every order column are ordered arbitrarily among themselves.
     """
-    bucket = coarse + fine
-    in_bucket = Window.partitionBy(*bucket).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
+    # Bucket keys without NULLs keep every join a plain equi-join on the columns the
+    # window is partitioned by, so the joins reuse that partitioning. A NULL key becomes
+    # the type's smallest value; since the original columns lead the in-bucket order, a
+    # bucket merged that way is still ordered as the sequence is.
+    keyed_cols = coarse + fine
+    smallest = {"date": F.lit("0001-01-01").cast("date"), "string": F.lit("")}
+    types = dict(df.dtypes)
+    bucket_exprs = {f"_k_{c}": F.coalesce(F.col(c), smallest.get(types[c], F.lit(0)).cast(types[c]))
+                    for c in keyed_cols}
+    df = df.withColumns(bucket_exprs)
+    coarse_k = [f"_k_{c}" for c in coarse]
+    fine_k = [f"_k_{c}" for c in fine]
+    bucket = coarse_k + fine_k
+    order = [F.col(c).asc_nulls_first() for c in keyed_cols + rest]
+    in_bucket = Window.partitionBy(*bucket).orderBy(*order)
     ranked = df.withColumns({
         "_rn": F.row_number().over(in_bucket),
         **{f"_in{k}_{v}": F.lag(v, k).over(in_bucket)
            for v in value_cols for k in range(1, max_lag + 1)},
     })
 
-    # Size and global start of each bucket from two levels of prefix sums.
+    # Size and global start of each bucket from two levels of prefix sums. The table has
+    # one row per bucket; it is written once and read by each use below.
     sizes = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
-    coarse_sizes = sizes.groupBy(*coarse).agg(F.sum("_n").alias("_cn"))
-    # One row per coarse bucket (a month): small, bounded by the time span.
-    coarse_offsets = coarse_sizes.withColumn(
-        "_coff",
-        F.coalesce(F.sum("_cn").over(
-            Window.orderBy(*[F.col(c).asc_nulls_first() for c in coarse])
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_cn")
-    fine_w = (Window.partitionBy(*coarse).orderBy(*[F.col(c).asc_nulls_first() for c in fine])
-              .rowsBetween(Window.unboundedPreceding, -1))
+    coarse_offsets = (sizes.groupBy(*coarse_k).agg(F.sum("_n").alias("_cn"))
+                      .withColumn("_coff", F.coalesce(F.sum("_cn").over(
+                          Window.orderBy(*coarse_k).rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)))
+                      .drop("_cn"))
+    fine_w = Window.partitionBy(*coarse_k).orderBy(*fine_k) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     offsets = (sizes.withColumn("_foff", F.coalesce(F.sum("_n").over(fine_w), F.lit(0)))
-               .join(coarse_offsets, on=coarse, how="inner")
-               .select(*bucket, "_n", (F.col("_coff") + F.col("_foff")).alias("_start")))
-
-    # Both sides derive from ``df``; renamed keys keep the self-joins unambiguous, and
-    # null-safe equality lets keys hold NULLs.
-    def keyed(frame: DataFrame, prefix: str) -> DataFrame:
-        return frame.withColumnsRenamed({c: f"{prefix}{c}" for c in bucket})
-
-    def on_bucket(prefix: str):
-        cond = F.lit(True)
-        for c in bucket:
-            cond = cond & F.col(c).eqNullSafe(F.col(f"{prefix}{c}"))
-        return cond
+               .join(coarse_offsets, on=coarse_k, how="inner")
+               .select(*bucket, "_n", (F.col("_coff") + F.col("_foff")).alias("_start"))
+               .checkpoint(eager=True))
 
     # Rows near a bucket's end, addressed by their global position.
-    positioned = ranked.join(keyed(offsets, "_o_"), on_bucket("_o_"), "inner")
-    tails = (positioned.filter(F.col("_rn") > F.col("_n") - max_lag)
+    tails = (ranked.join(offsets, on=bucket, how="inner")
+             .filter(F.col("_rn") > F.col("_n") - max_lag)
              .select((F.col("_start") + F.col("_rn")).alias("_pos"),
                      *[F.col(v).alias(f"_t_{v}") for v in value_cols]))
     # For each bucket, the values of the j-th row before its start (j = 1..max_lag).
@@ -77,8 +78,7 @@ def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[
                      .getField("v").alias(f"_prev{j}_{v}")
                      for v in value_cols for j in range(1, max_lag + 1)]))
 
-    joined = (ranked.join(keyed(before, "_b_"), on_bucket("_b_"), how="left")
-              .drop(*[f"_b_{c}" for c in bucket]))
+    joined = ranked.join(before, on=bucket, how="left")
     # Lag k of the r-th row in its bucket: inside the bucket when k < r, else the
     # (k - r + 1)-th row before the bucket.
     out = {}
@@ -88,6 +88,6 @@ def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[
             for r in range(1, k + 1):
                 expr = F.when(F.col("_rn") == r, F.col(f"_prev{k - r + 1}_{v}")).otherwise(expr)
             out[f"_lag{k}_{v}"] = expr
-    helper = ["_rn"] + [f"_in{k}_{v}" for v in value_cols for k in range(1, max_lag + 1)] \
+    helper = ["_rn"] + bucket + [f"_in{k}_{v}" for v in value_cols for k in range(1, max_lag + 1)] \
         + [f"_prev{j}_{v}" for v in value_cols for j in range(1, max_lag + 1)]
     return joined.withColumns(out).drop(*helper)
