@@ -10,6 +10,7 @@ recomputed seven times.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +35,7 @@ class TrainingRun:
     models: list = field(default_factory=default_models)
     report: dict = field(default_factory=dict)
     fitted: dict = field(default_factory=dict)
+    parallel_fits: int = 7
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
@@ -60,16 +62,28 @@ class TrainingRun:
     def test_rows(self) -> DataFrame:
         return self.table("design").filter(F.col("split") == "test")
 
+    def _fit_one(self, spec, train: DataFrame, test: DataFrame):
+        model = spec.fit(train)
+        E.score(model, test).drop("model").write.mode("overwrite") \
+            .parquet(self.path(f"predictions/model={spec.name}"))
+        return model
+
     def fit(self, names: list[str] | None = None) -> "TrainingRun":
-        """Fits the chosen models in run order; writes their test predictions."""
+        """Fits the chosen models and writes their test predictions.
+
+        The models are independent, so their Spark jobs are submitted from parallel driver
+        threads and share the cluster: a booster's single training task no longer leaves
+        the other slots idle while it runs.
+        """
         train, test = self.train_rows(), self.test_rows()
-        for spec in self.models:
-            if (names is not None and spec.name not in names) or spec.name in self.fitted:
-                continue
-            model = spec.fit(train)
-            self.fitted[spec.name] = model
-            E.score(model, test).drop("model").write.mode("overwrite") \
-                .parquet(self.path(f"predictions/model={spec.name}"))
+        todo = [s for s in self.models
+                if (names is None or s.name in names) and s.name not in self.fitted]
+        if not todo:
+            return self
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallel_fits, len(todo)))) as pool:
+            futures = [(s.name, pool.submit(self._fit_one, s, train, test)) for s in todo]
+            for name, fut in futures:
+                self.fitted[name] = fut.result()
         return self
 
     def predictions(self) -> DataFrame:
