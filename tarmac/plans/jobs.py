@@ -231,3 +231,15 @@ def quality_quarantine(spark, data_dir):
         .withColumn("status", F.lit("ok"))
     bad = quarantined.withColumn("status", F.lit("quarantined"))
     return ok.unionByName(bad)
+
+
+# Continuity and revisions.
+def route_gaps(spark, data_dir):
+    from tarmac.operators.revisions import route_gaps as gaps
+    return gaps(_raw(spark, data_dir))
+
+
+def revision_impact(spark, data_dir):
+    from tarmac.operators.revisions import revision_impact as impact
+    from tarmac.sources import read_releases
+    return impact(_raw(spark, data_dir), read_releases(spark, data_dir))

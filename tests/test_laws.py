@@ -70,3 +70,29 @@ def test_table_shape(spark, root):
     assert [r.column_name for r in got] == raw.columns
     assert {r.row_count for r in got} == {raw.count()}
     assert [r.data_type for r in got][:3] == ["int", "int", "string"]
+
+
+def test_route_gaps_match_brute_force(spark, root, raw_pdf):
+    got = jobs.route_gaps(spark, os.path.join(root, "sf0.01")).toPandas()
+    df = raw_pdf[raw_pdf.month.between(1, 12)]
+    p = (df.year * 12 + df.month - 1).astype(int)
+    periods = pd.DataFrame({"carrier": df.carrier, "airport": df.airport, "p": p}) \
+        .drop_duplicates().sort_values("p")
+    assert len(got) == periods.groupby(["carrier", "airport"]).ngroups
+    want = {}
+    for (c, a), g in periods.groupby(["carrier", "airport"]):
+        ps = g.p.to_numpy()
+        gaps = np.diff(ps) - 1
+        want[(c, a)] = (len(ps), int(ps[-1] - ps[0] + 1 - len(ps)),
+                        int(gaps.max()) if gaps.size else 0)
+    for r in got.itertuples():
+        assert (r.months_reported, r.months_skipped, r.longest_gap) == want[(r.carrier, r.airport)]
+
+
+def test_revision_impact_counts(spark, root):
+    data_dir = os.path.join(root, "sf0.01")
+    got = jobs.revision_impact(spark, data_dir).toPandas()
+    rel = pd.read_parquet(os.path.join(data_dir, "releases.parquet"))
+    assert len(got) == (rel.kind == "revision").sum()
+    assert (got.keys_changed <= got.keys_restated).all()
+    assert (got.keys_restated <= got.rows).all()
