@@ -255,25 +255,26 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     k = len(cols)
     parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
         _comoment_partials(cols), "stat array<double>")
+    # Summed statistics in long form: one row per column pair (a, b) with the count, the
+    # sum and the sum of squares of a (over rows where b is present too), and the
+    # cross-product sum.
+    cell = F.col("pos") % (k * k)
     sums = (parts.select(F.posexplode("stat").alias("pos", "v")).groupBy("pos")
             .agg(F.sum("v").alias("v"))
-            .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("s"))
-            .select(F.col("s.v").alias("s")))
-
-    def at(m: int, a: int, b: int):
-        return F.element_at("s", m * k * k + a * k + b + 1)
-
-    pairs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols[:i]):
-            n, sa, sb = at(0, i, j), at(1, i, j), at(1, j, i)
-            saa, sbb, sab = at(2, i, j), at(2, j, i), at(3, i, j)
-            pairs.append(F.struct(
-                F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("n"),
-                saa.alias("saa"), sbb.alias("sbb"),
-                (sab - sa * sb / n).alias("sxy"), (saa - sa * sa / n).alias("syy"),
-                (sbb - sb * sb / n).alias("sxx")))
-    stats = sums.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+            .groupBy((cell / k).cast("int").alias("a"), (cell % k).cast("int").alias("b"))
+            .agg(*[F.max(F.when((F.col("pos") / (k * k)).cast("int") == m, F.col("v"))).alias(nm)
+                   for m, nm in enumerate(["n", "s1", "s2", "sxy"])]))
+    mine = sums.filter(F.col("a") > F.col("b"))
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"),
+                        F.col("s1").alias("t1"), F.col("s2").alias("t2"))
+    names = F.array(*[F.lit(c) for c in cols])
+    stats = mine.join(other, ["a", "b"]).select(
+        F.element_at(names, F.col("a") + 1).alias("column_a"),
+        F.element_at(names, F.col("b") + 1).alias("column_b"),
+        "n", F.col("s2").alias("saa"), F.col("t2").alias("sbb"),
+        (F.col("sxy") - F.col("s1") * F.col("t1") / F.col("n")).alias("sxy"),
+        (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")).alias("syy"),
+        (F.col("t2") - F.col("t1") * F.col("t1") / F.col("n")).alias("sxx"))
     # Rounding can leave a constant column with a spread of a few ulps; treat a spread
     # below 1e-12 of the raw second moment as none.
     spread_x = F.col("sxx") > F.lit(1e-12) * F.col("sbb")
