@@ -39,6 +39,27 @@ def add_ratio_features(df: DataFrame) -> DataFrame:
     })
 
 
+def resolve_date(df: DataFrame, out: str = "flight_date") -> DataFrame:
+    """The row's period as a DATE column ``out``.
+
+    Uses a ``date`` column when present, else ``flight_date``, parsed leniently (a value
+    that is not a date becomes NULL); without either, the first day of year and month.
+    """
+    for name in ("date", "flight_date"):
+        if name in df.columns:
+            col = F.col(name)
+            parsed = col.cast("date") if dict(df.dtypes)[name] in ("date", "timestamp",
+                                                                  "timestamp_ntz") \
+                else F.to_date(F.try_to_timestamp(col.cast("string")))
+            return df.withColumn(out, parsed)
+    return df.withColumn(out, month_start())
+
+
+def drop_invalid_dates(df: DataFrame, date_col: str = "flight_date") -> DataFrame:
+    """Rows whose resolved date is present (missing or unparseable dates dropped)."""
+    return df.filter(F.col(date_col).isNotNull())
+
+
 def valid_rows(df: DataFrame) -> DataFrame:
     """Rows with positive arrivals and a month in 1..12 (any period)."""
     return df.filter((F.col("arr_flights") > 0) & F.col("month").between(1, 12))

@@ -86,10 +86,17 @@ def read_arrivals_csv(spark: SparkSession, path: str) -> DataFrame:
         paths = [path]
     raw = (spark.read.option("header", "true").option("enforceSchema", "false")
            .option("mode", "PERMISSIVE").csv(paths))
-    # Header names decide the mapping; the cast gives the declared types.
-    df = raw.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name)
-                     if f.name in raw.columns else F.lit(None).cast(f.dataType).alias(f.name)
-                     for f in ARRIVAL_SCHEMA.fields])
+    # Header names decide the mapping; lenient casts give the declared types, with a
+    # malformed value read as NULL. Whole numbers may be written as "6.0".
+    def typed(f: T.StructField):
+        if f.name not in raw.columns:
+            return F.lit(None).cast(f.dataType).alias(f.name)
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            return c.try_cast("double").try_cast(f.dataType).alias(f.name)
+        return c.try_cast(f.dataType).alias(f.name)
+
+    df = raw.select([typed(f) for f in ARRIVAL_SCHEMA.fields])
     return _nan_to_null(df, MEASURE_COLS)
 
 

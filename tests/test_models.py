@@ -14,6 +14,7 @@ KEYS = ["year", "month", "carrier", "airport", "release_id"]
 
 
 def _design(spark, n=600, seed=0):
+    # Made-up design rows for the test: a linear signal plus a step in x2.
     rng = np.random.default_rng(seed)
     x1 = rng.uniform(0, 10, n)
     x2 = rng.integers(0, 3, n).astype(float)

@@ -13,6 +13,7 @@ COLS = [f.name for f in ARRIVAL_SCHEMA.fields]
 
 
 def _raw(spark, overrides: list[dict]):
+    # Made-up rows for the test: every field 1.0 unless overridden.
     rows = []
     for o in overrides:
         base = dict.fromkeys(COLS, 1.0)

@@ -18,6 +18,7 @@ COLS = [f.name for f in ARRIVAL_SCHEMA.fields]
 
 
 def _row(year, month, carrier, airport, flights, delayed, delay, late, release=1):
+    # A made-up panel row for the test; unlisted measures are 1.0.
     base = dict.fromkeys(COLS, 1.0)
     base.update(year=year, month=month, carrier=carrier, carrier_name=f"{carrier} Air",
                 airport=airport, airport_name="Town, ST: Field", arr_flights=float(flights),
