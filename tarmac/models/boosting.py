@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac.config import FEATURE_COLS, SEED
+from tarmac.session import ship_package
 from tarmac.models.trees import AllReduce, GrowthParams, apply_tree, bin_cells, grow_tree, \
     prediction_change, row_uniforms
 
@@ -87,6 +88,7 @@ class HistogramBooster:
 
     def fit(self, train: DataFrame) -> "HistogramBoosterModel":
         spark = train.sparkSession
+        ship_package(spark)
         edges = self.bin_edges(train)
         n_rows = train.count()
         slots = spark.sparkContext.defaultParallelism
@@ -184,6 +186,7 @@ class HistogramBoosterModel:
 
     def transform(self, df: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds the model's prediction; scoring is vectorised per Arrow batch."""
+        ship_package(df.sparkSession)
         sc = df.sparkSession.sparkContext
         model = sc.broadcast(pickle.dumps((self.features, self.edges, self.base, self.trees)))
         schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])

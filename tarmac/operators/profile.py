@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.config import CAUSE_COUNT_COLS, KEY_COLS, MEASURE_COLS, PEAK_MONTHS, SEED
 from tarmac.functions.columns import ratio
 from tarmac.operators.quantiles import exact_quantiles
+from tarmac.session import ship_package
 
 
 def _unpivot(df: DataFrame, cols: list[str], name: str = "column_name",
@@ -253,6 +254,7 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     """
     cols = cols or MEASURE_COLS
     k = len(cols)
+    ship_package(df.sparkSession)
     parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
         _comoment_partials(cols), "stat array<double>")
     # Summed statistics in long form: one row per column pair (a, b) with the count, the

@@ -49,14 +49,23 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_SHIPPED: set = set()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``tarmac`` importable on the workers of a session that lacks it.
 
     Clusters normally install the package or pass it with ``--py-files``; this helper
-    zips the package the driver imported and registers it with ``addPyFile``.
+    zips the package the driver imported and registers it with ``addPyFile``, once per
+    application. Jobs that run Python on the workers call it before they start.
     """
     import zipfile
 
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="tarmac-pkg-"), "tarmac.zip")
     with zipfile.ZipFile(out, "w") as zf:
