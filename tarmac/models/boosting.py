@@ -169,7 +169,7 @@ def _train_rows(pdf: pd.DataFrame, edges, params: GrowthParams, cfg, allreduce):
 
 def _bin(x: np.ndarray, edges) -> np.ndarray:
     """Bin index per value: the number of cut points below it (x <= cut goes left)."""
-    out = np.zeros(x.shape, dtype=np.int32)
+    out = np.zeros(x.shape, dtype=np.uint16)
     for j, e in enumerate(edges):
         out[:, j] = np.searchsorted(e, x[:, j], side="left")
     return out

@@ -102,7 +102,7 @@ def _histograms(cells, grad, node_of_row, nodes, n_feat, n_bins, size, allreduce
     keep = s >= 0
     rows, s = rows[keep], s[keep]
     if rows.size:
-        flat = (s * (n_feat * n_bins))[:, None] + cells[rows]
+        flat = (s.astype(np.int32) * np.int32(n_feat * n_bins))[:, None] + cells[rows]
         width = len(nodes) * n_feat * n_bins
         weights = np.broadcast_to(grad[rows][:, None], flat.shape).ravel()
         local[0] = np.bincount(flat.ravel(), weights=weights,
@@ -113,7 +113,9 @@ def _histograms(cells, grad, node_of_row, nodes, n_feat, n_bins, size, allreduce
 
 def bin_cells(bins: np.ndarray, n_bins: int) -> np.ndarray:
     """Per row and feature, the histogram cell ``feature * n_bins + bin`` (computed once)."""
-    return (np.arange(bins.shape[1], dtype=np.int64) * n_bins)[None, :] + bins
+    # int32 keeps the per-row footprint small: features x bins fits easily.
+    return ((np.arange(bins.shape[1], dtype=np.int32) * n_bins)[None, :]
+            + bins.astype(np.int32))
 
 
 def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample: np.ndarray,
