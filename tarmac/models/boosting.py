@@ -145,8 +145,9 @@ def _train_rows(pdf: pd.DataFrame, edges, params: GrowthParams, cfg, allreduce):
             k = max(1, int(round(colsample * n_feat)))
             mask[:] = False
             mask[np.random.default_rng([seed, r]).choice(n_feat, size=k, replace=False)] = True
-        tree = grow_tree(bins, cells, grad, in_sample, mask, n_bins, params, rate, allreduce)
-        pred += apply_tree(tree, bins)
+        tree, row_values = grow_tree(bins, cells, grad, in_sample, mask, n_bins, params, rate,
+                                     allreduce)
+        pred += row_values
         for _, f, g in tree.splits:
             gain_sum[f] += g
             split_n[f] += 1

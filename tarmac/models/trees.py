@@ -120,8 +120,11 @@ def bin_cells(bins: np.ndarray, n_bins: int) -> np.ndarray:
 
 def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample: np.ndarray,
               feat_mask: np.ndarray, n_bins: int, p: GrowthParams, rate: float,
-              allreduce: AllReduce) -> Tree:
-    """Grow one tree on the sampled rows; returns it with learning-rate-scaled leaves.
+              allreduce: AllReduce) -> tuple[Tree, np.ndarray]:
+    """Grow one tree on the sampled rows; returns it and every row's leaf value.
+
+    All rows are routed down the tree as it grows (only sampled rows are counted), so the
+    caller updates its predictions without scoring the rows again.
 
     Each level exchanges histograms once. Only the smaller child of each split is counted;
     its sibling's histogram is the parent's minus the child's.
@@ -132,7 +135,7 @@ def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample:
     split_bin = np.zeros(size, dtype=np.int64)
     node_g = np.zeros(size)
     node_h = np.zeros(size)
-    node = np.where(in_sample, 0, -1).astype(np.int64)
+    node = np.zeros(grad.size, dtype=np.int64)
     splits = []
     active = [0]
     best = {}   # node -> (gain, feature, bin)
@@ -140,13 +143,16 @@ def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample:
     for depth in range(p.max_depth):
         if not active:
             break
+        counted_rows = np.where(in_sample, node, -1)
         if depth == 0:
-            hist = _histograms(cells, grad, node, active, n_feat, n_bins, size, allreduce)
+            hist = _histograms(cells, grad, counted_rows, active, n_feat, n_bins, size,
+                               allreduce)
             # Every row falls in one bin of feature 0: the root totals.
             node_g[0], node_h[0] = hist[0, 0, 0].sum(), hist[1, 0, 0].sum()
         else:
             small = [min(n, n + 1, key=lambda c: node_h[c]) for n in active[::2]]
-            counted = _histograms(cells, grad, node, small, n_feat, n_bins, size, allreduce)
+            counted = _histograms(cells, grad, counted_rows, small, n_feat, n_bins, size,
+                                  allreduce)
             where = {n: i for i, n in enumerate(small)}
             hist = np.empty((2, len(active), n_feat, n_bins))
             for i, n in enumerate(active):
@@ -185,13 +191,13 @@ def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample:
             node_g[l], node_h[l] = cum_g[i, f, b], cum_h[i, f, b]
             node_g[r], node_h[r] = node_g[n] - node_g[l], node_h[n] - node_h[l]
             nxt += [l, r]
-        # Route every sampled row of a chosen node one level down.
+        # Route every row of a chosen node one level down.
         if chosen:
             cand_f = np.full(size, -1, dtype=np.int64)
             cand_b = np.zeros(size, dtype=np.int64)
             for n, (_, f, b) in chosen.items():
                 cand_f[n], cand_b[n] = f, b
-            rows = np.nonzero(node >= 0)[0]
+            rows = np.arange(node.size)
             fr = cand_f[node[rows]]
             moving = fr >= 0
             rows, fr = rows[moving], fr[moving]
@@ -230,7 +236,13 @@ def grow_tree(bins: np.ndarray, cells: np.ndarray, grad: np.ndarray, in_sample:
     with np.errstate(divide="ignore", invalid="ignore"):
         w = np.where(node_h > 0, -_soft(node_g, p.reg_alpha) / (node_h + p.reg_lambda), 0.0)
     value[leaf] = rate * w[leaf]
-    return Tree(feature, split_bin, value, splits, node_h)
+    # A row routed below a split the tree did not keep belongs to the leaf above it.
+    leaf_of = np.arange(size)
+    for c in range(1, size):
+        parent = (c - 1) // 2
+        if parent not in reachable:
+            leaf_of[c] = leaf_of[parent]
+    return Tree(feature, split_bin, value, splits, node_h), value[leaf_of[node]]
 
 
 def apply_tree(tree: Tree, bins: np.ndarray) -> np.ndarray:
