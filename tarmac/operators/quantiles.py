@@ -3,9 +3,10 @@
 ``percentile`` keeps every value of a group in one aggregation buffer. Here values are
 first counted per distinct value (map-side combined, so a hot value is one row), then
 placed in monotone buckets of relative width 2^-10 by a log-scale key. Prefix sums over
-the bucket sizes locate the bucket holding each wanted rank, and only those buckets are
-ranked value by value. The quantile at probability p sits at 0-based position p·(n − 1);
-between order statistics it is interpolated linearly.
+the bucket sizes give each bucket's first rank, a window inside each bucket gives each
+value's, and the values holding the wanted ranks are picked by one aggregation. The
+quantile at probability p sits at 0-based position p·(n − 1); between order statistics it
+is interpolated linearly.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str,
     """Quantiles of ``value_col`` per group of ``group_cols``: columns ``q0, q1, ...``.
 
     NULL values are skipped; groups without any value are absent. ``qi`` belongs to
-    ``probs[i]``.
+    ``probs[i]``. Every distinct value learns its rank range [start, start + count) from
+    the bucket offsets and a window inside its bucket, and checks itself against the
+    wanted ranks; one final aggregation per group picks the order statistics.
     """
     v = F.col(value_col).cast("double")
     freq = (long_df.filter(v.isNotNull())
@@ -38,37 +41,27 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], value_col: str,
             .withColumn("_b", _order_key(F.col("_v"))))
     gw = Window.partitionBy(*group_cols)
     buckets = (freq.groupBy(*group_cols, "_b").agg(F.sum("_c").alias("_bn"))
-               .withColumns({
-                   "_bstart": F.coalesce(F.sum("_bn").over(
-                       gw.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-                   "_n": F.sum("_bn").over(gw),
-               }))
-    # Wanted 0-based ranks: floor and ceiling of p·(n − 1) for every probability.
-    wanted = (buckets.select(*group_cols, "_n").distinct()
-              .select(*group_cols, "_n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs]))
-                      .alias("_qi", "_p"))
-              .withColumn("_pos", F.col("_p") * (F.col("_n") - 1))
-              .select(*group_cols, "_qi", "_pos",
-                      F.explode(F.array(F.floor("_pos"), F.ceil("_pos"))).alias("_r"))
-              .distinct())
-    located = wanted.join(buckets, on=group_cols, how="inner").filter(
-        (F.col("_r") >= F.col("_bstart")) & (F.col("_r") < F.col("_bstart") + F.col("_bn")))
-    chosen = located.select(*group_cols, "_b", "_bstart").distinct()
-    ranked = (freq.join(chosen, on=group_cols + ["_b"], how="inner")
-              .withColumn("_vstart", F.col("_bstart") + F.coalesce(F.sum("_c").over(
+               .select(*group_cols, "_b",
+                       F.coalesce(F.sum("_bn").over(
+                           gw.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("_bstart"),
+                       F.sum("_bn").over(gw).alias("_n")))
+    ranked = (freq.join(buckets, on=group_cols + ["_b"], how="inner")
+              .withColumn("_start", F.col("_bstart") + F.coalesce(F.sum("_c").over(
                   Window.partitionBy(*group_cols, "_b").orderBy("_v")
                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    at_rank = (located.select(*group_cols, "_b", "_qi", "_pos", "_r")
-               .join(ranked, on=group_cols + ["_b"], how="inner")
-               .filter((F.col("_r") >= F.col("_vstart"))
-                       & (F.col("_r") < F.col("_vstart") + F.col("_c")))
-               .select(*group_cols, "_qi", "_pos", "_r", "_v"))
-    lo = F.min_by("_v", "_r")
-    hi = F.max_by("_v", "_r")
-    per_q = (at_rank.groupBy(*group_cols, "_qi", "_pos")
-             .agg(lo.alias("_lo"), hi.alias("_hi"), F.min("_r").alias("_rlo"))
-             .withColumn("_q", F.when(F.col("_hi") == F.col("_lo"), F.col("_lo")).otherwise(
-                 F.col("_lo") + (F.col("_pos") - F.col("_rlo")) * (F.col("_hi") - F.col("_lo")))))
-    return (per_q.groupBy(*group_cols)
-            .agg(*[F.max(F.when(F.col("_qi") == i, F.col("_q"))).alias(f"q{i}")
-                   for i in range(len(probs))]))
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        for end, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            inside = (r >= F.col("_start")) & (r < F.col("_start") + F.col("_c"))
+            aggs.append(F.max(F.when(inside, F.col("_v"))).alias(f"_{end}{i}"))
+    aggs.append(F.max("_n").alias("_n"))
+    picked = ranked.groupBy(*group_cols).agg(*aggs)
+    out = []
+    for i, p in enumerate(probs):
+        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        out.append(F.when(hi == lo, lo).otherwise(lo + (pos - F.floor(pos)) * (hi - lo))
+                   .alias(f"q{i}"))
+    return picked.select(*group_cols, *out)
