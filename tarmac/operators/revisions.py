@@ -89,3 +89,49 @@ def revision_impact(arrivals: DataFrame, releases: DataFrame) -> DataFrame:
                     F.coalesce("keys_changed", F.lit(0)).cast("long").alias("keys_changed"),
                     ratio("_db", "_fb").alias("rate_before"),
                     ratio("_da", "_fa").alias("rate_after")))
+
+
+def late_rows(arrivals: DataFrame, releases: DataFrame) -> DataFrame:
+    """Per release: its rows, the rows of an earlier period than its own, and how late.
+
+    A row is late when its (year, month) precedes the release's (period_year,
+    period_month). ``max_months_late`` is the largest gap in months; ``earliest_month`` the
+    first day of the earliest late period. Rows without a valid month are not judged.
+    """
+    rel = releases.select("release_id", "file_name", "kind",
+                          (F.col("period_year") * 12 + F.col("period_month") - 1)
+                          .alias("_rp"))
+    rows = (arrivals.filter(F.col("month").between(1, 12))
+            .select("release_id", (F.col("year") * 12 + F.col("month") - 1).alias("_p")))
+    per = rows.groupBy("release_id").agg(F.count(F.lit(1)).alias("_rows"))
+    joined = rows.join(F.broadcast(rel.select("release_id", "_rp")), "release_id", "inner")
+    late = joined.filter(F.col("_p") < F.col("_rp")).groupBy("release_id").agg(
+        F.count(F.lit(1)).alias("_late"), F.max(F.col("_rp") - F.col("_p")).alias("_gap"),
+        F.min("_p").alias("_earliest"))
+    # The release log is small (one row per published file): broadcast it.
+    return (F.broadcast(rel).join(per, "release_id", "left").join(late, "release_id", "left")
+            .select("release_id", "file_name", "kind",
+                    F.coalesce("_rows", F.lit(0)).cast("long").alias("rows"),
+                    F.coalesce("_late", F.lit(0)).cast("long").alias("late_rows"),
+                    F.coalesce("_gap", F.lit(0)).cast("long").alias("max_months_late"),
+                    F.make_date((F.col("_earliest") / 12).cast("int"),
+                                (F.col("_earliest") % 12 + 1).cast("int"), F.lit(1))
+                    .alias("earliest_month")))
+
+
+# Reference SQL over the tables registered as ``arrival_stats`` and ``releases``.
+LATE_ROWS_SQL = """
+WITH r AS (SELECT release_id, file_name, kind, period_year * 12 + period_month - 1 AS rp
+           FROM releases),
+a AS (SELECT release_id, year * 12 + month - 1 AS p FROM arrival_stats
+      WHERE month BETWEEN 1 AND 12),
+per AS (SELECT release_id, COUNT(*) AS n FROM a GROUP BY release_id),
+late AS (SELECT a.release_id, COUNT(*) AS n, MAX(r.rp - a.p) AS gap, MIN(a.p) AS earliest
+         FROM a JOIN r USING (release_id) WHERE a.p < r.rp GROUP BY a.release_id)
+SELECT r.release_id, r.file_name, r.kind, CAST(COALESCE(per.n, 0) AS BIGINT) AS rows,
+       CAST(COALESCE(late.n, 0) AS BIGINT) AS late_rows,
+       CAST(COALESCE(late.gap, 0) AS BIGINT) AS max_months_late,
+       make_date(CAST(floor(late.earliest / 12) AS INTEGER),
+                 CAST(late.earliest % 12 + 1 AS INTEGER), 1) AS earliest_month
+FROM r LEFT JOIN per USING (release_id) LEFT JOIN late USING (release_id)
+"""

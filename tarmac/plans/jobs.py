@@ -243,3 +243,9 @@ def revision_impact(spark, data_dir):
     from tarmac.operators.revisions import revision_impact as impact
     from tarmac.sources import read_releases
     return impact(_raw(spark, data_dir), read_releases(spark, data_dir))
+
+
+def late_rows(spark, data_dir):
+    from tarmac.operators.revisions import late_rows as late
+    from tarmac.sources import read_releases
+    return late(_raw(spark, data_dir), read_releases(spark, data_dir))
