@@ -96,3 +96,15 @@ def test_revision_impact_counts(spark, root):
     assert len(got) == (rel.kind == "revision").sum()
     assert (got.keys_changed <= got.keys_restated).all()
     assert (got.keys_restated <= got.rows).all()
+
+
+@pytest.mark.parametrize("split_at", ["2016-01-01", "2023-06-01"])
+def test_feature_refresh_equals_rebuild_whatever_the_split(spark, root, split_at):
+    import datetime as dt
+
+    from tarmac.plans.refresh import TEMPORAL_FEATURE_REFRESH_SQL, temporal_feature_refresh
+    from tests.compare import assert_same, duckdb_result
+
+    data_dir = os.path.join(root, "sf0.001")
+    got = temporal_feature_refresh(spark, data_dir, dt.datetime.fromisoformat(split_at))
+    assert_same(got, duckdb_result(data_dir, TEMPORAL_FEATURE_REFRESH_SQL))
