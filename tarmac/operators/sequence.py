@@ -20,27 +20,32 @@ from pyspark.sql import functions as F
 
 
 def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[str],
-                  value_cols: list[str], max_lag: int = 3) -> DataFrame:
+                  value_cols: list[str], max_lag: int = 3,
+                  partition: list[str] | None = None) -> DataFrame:
     """Add ``_lag{k}_{v}`` (k = 1..max_lag) for each value column ``v``.
 
-    The sequence order is ``coarse + fine + rest``, all ascending with NULLs first. The
-    k-th earlier row of the sequence supplies the value; the first k rows get NULL.
-    Rows tied on every order column are ordered arbitrarily among themselves.
+    Within each group of ``partition`` (the whole table when empty) the sequence order is
+    ``coarse + fine + rest``, all ascending with NULLs first. The k-th earlier row of the
+    sequence supplies the value; the first k rows get NULL. Rows tied on every order column
+    are ordered arbitrarily among themselves. A partition group may be as large as it likes:
+    work is spread by bucket, not by group.
     """
+    partition = list(partition or [])
     # Bucket keys without NULLs keep every join a plain equi-join on the columns the
     # window is partitioned by, so the joins reuse that partitioning. A NULL key becomes
     # the type's smallest value; since the original columns lead the in-bucket order, a
     # bucket merged that way is still ordered as the sequence is.
-    keyed_cols = coarse + fine
+    keyed_cols = partition + coarse + fine
     smallest = {"date": F.lit("0001-01-01").cast("date"), "string": F.lit("")}
     types = dict(df.dtypes)
     bucket_exprs = {f"_k_{c}": F.coalesce(F.col(c), smallest.get(types[c], F.lit(0)).cast(types[c]))
                     for c in keyed_cols}
     df = df.withColumns(bucket_exprs)
+    part_k = [f"_k_{c}" for c in partition]
     coarse_k = [f"_k_{c}" for c in coarse]
     fine_k = [f"_k_{c}" for c in fine]
-    bucket = coarse_k + fine_k
-    order = [F.col(c).asc_nulls_first() for c in keyed_cols + rest]
+    bucket = part_k + coarse_k + fine_k
+    order = [F.col(c).asc_nulls_first() for c in coarse + fine + rest]
     in_bucket = Window.partitionBy(*bucket).orderBy(*order)
     ranked = df.withColumns({
         "_rn": F.row_number().over(in_bucket),
@@ -51,27 +56,36 @@ def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[
     # Size and global start of each bucket from two levels of prefix sums. The table has
     # one row per bucket; it is written once and read by each use below.
     sizes = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
-    coarse_offsets = (sizes.groupBy(*coarse_k).agg(F.sum("_n").alias("_cn"))
+    coarse_offsets = (sizes.groupBy(*part_k, *coarse_k).agg(F.sum("_n").alias("_cn"))
                       .withColumn("_coff", F.coalesce(F.sum("_cn").over(
-                          Window.orderBy(*coarse_k).rowsBetween(Window.unboundedPreceding, -1)),
-                          F.lit(0)))
+                          Window.partitionBy(*part_k).orderBy(*coarse_k)
+                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
                       .drop("_cn"))
-    fine_w = Window.partitionBy(*coarse_k).orderBy(*fine_k) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.withColumn("_foff", F.coalesce(F.sum("_n").over(fine_w), F.lit(0)))
-               .join(coarse_offsets, on=coarse_k, how="inner")
+    if fine_k:
+        fine_w = Window.partitionBy(*part_k, *coarse_k).orderBy(*fine_k) \
+            .rowsBetween(Window.unboundedPreceding, -1)
+        foff = F.coalesce(F.sum("_n").over(fine_w), F.lit(0))
+    else:
+        foff = F.lit(0).cast("long")
+    offsets = (sizes.withColumn("_foff", foff)
+               .join(coarse_offsets, on=part_k + coarse_k, how="inner")
                .select(*bucket, "_n", (F.col("_coff") + F.col("_foff")).alias("_start"))
                .checkpoint(eager=True))
 
     # Rows near a bucket's end, addressed by their global position.
     tails = (ranked.join(offsets, on=bucket, how="inner")
              .filter(F.col("_rn") > F.col("_n") - max_lag)
-             .select((F.col("_start") + F.col("_rn")).alias("_pos"),
+             .select(*[F.col(c).alias(f"_t{c}") for c in part_k],
+                     (F.col("_start") + F.col("_rn")).alias("_pos"),
                      *[F.col(v).alias(f"_t_{v}") for v in value_cols]))
     # For each bucket, the values of the j-th row before its start (j = 1..max_lag).
     wanted = offsets.select(*bucket, F.col("_start"),
                             F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("_j"))
-    before = (wanted.join(tails, F.col("_start") + F.lit(1) - F.col("_j") == F.col("_pos"),
+    same_group = F.lit(True)
+    for c in part_k:
+        same_group = same_group & (F.col(c) == F.col(f"_t{c}"))
+    before = (wanted.join(tails, same_group
+                          & (F.col("_start") + F.lit(1) - F.col("_j") == F.col("_pos")),
                           "inner")
               .groupBy(*bucket)
               .agg(*[F.max(F.when(F.col("_j") == j, F.struct(F.col(f"_t_{v}").alias("v"))))

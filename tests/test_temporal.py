@@ -99,3 +99,37 @@ def test_sequence_lags_equal_a_single_window(spark, seed):
     a = sorted(got.select("rest", "_lag1_v", "_lag2_v", "_lag3_v").collect())
     b = sorted(want.collect())
     assert a == b
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_partitioned_sequence_lags_equal_a_window_per_group(spark, seed):
+    rnd = random.Random(seed)
+    rows = []
+    for i in range(500):
+        # Made-up rows: one hot group holds most rows; dates repeat and values may be NULL.
+        group = "hot" if rnd.random() < 0.7 else rnd.choice(["g1", "g2", None])
+        date = dt.date(2020, 1, 1) + dt.timedelta(days=rnd.randint(0, 20))
+        rows.append((group, date, rnd.choice(["a", "b", "c"]), f"r{i:04d}",
+                     rnd.choice([None, rnd.random()])))
+    df = spark.createDataFrame(rows, "g string, d date, c string, rest string, v double")
+    got = sequence_lags(df, ["d"], ["c"], ["rest"], ["v"], 3, partition=["g"])
+    w = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_first(),
+                                        F.col("c").asc_nulls_first(), "rest")
+    want = df.select("rest", *[F.lag("v", k).over(w).alias(f"_lag{k}_v") for k in (1, 2, 3)])
+    assert sorted(got.select("rest", "_lag1_v", "_lag2_v", "_lag3_v").collect()) == \
+        sorted(want.collect())
+
+
+def test_bucketed_features_equal_plain_windows(spark, root):
+    import os
+
+    from tarmac.operators.prepare import prepare_panel
+    from tarmac.operators.temporal import airport_lags
+    from tarmac.sources import read_arrivals
+    panel = prepare_panel(read_arrivals(spark, os.path.join(root, "sf0.01")))
+    plain = temporal_feature_table(panel)
+    bucketed = temporal_feature_table(panel, max_window_rows=0)
+    assert sorted(map(tuple, plain.collect()), key=str) == \
+        sorted(map(tuple, bucketed.collect()), key=str)
+    assert sorted(map(tuple, airport_lags(panel).collect()), key=str) == \
+        sorted(map(tuple, airport_lags(panel, max_window_rows=0).collect()), key=str)
