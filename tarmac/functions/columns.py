@@ -7,8 +7,6 @@ an error (ANSI mode) or an infinity.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,14 +34,19 @@ def month_start(year: str = "year", month: str = "month") -> Column:
     return F.when(m.between(1, 12), F.make_date(_col(year), m, F.lit(1)))
 
 
+def _month_angle(month: str | Column) -> Column:
+    # Evaluated as ((2 · π) · month) / 12, the order the reference SQL uses too.
+    return F.lit(2.0) * F.pi() * _col(month) / F.lit(12.0)
+
+
 def cyclic_month_sin(month: str = "month") -> Column:
     """``sin(2π·month/12)``, month 1-based."""
-    return F.sin(_col(month) * F.lit(2.0 * math.pi / 12.0))
+    return F.sin(_month_angle(month))
 
 
 def cyclic_month_cos(month: str = "month") -> Column:
     """``cos(2π·month/12)``, month 1-based."""
-    return F.cos(_col(month) * F.lit(2.0 * math.pi / 12.0))
+    return F.cos(_month_angle(month))
 
 
 def peak_season_flag(month: str = "month") -> Column:

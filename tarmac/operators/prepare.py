@@ -13,8 +13,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.config import CUTOFF, PEAK_MONTHS, ZERO_FILLED_COLS
-from tarmac.functions.columns import month_start, ratio
+from tarmac.config import CUTOFF, ZERO_FILLED_COLS
+from tarmac.functions.columns import (cyclic_month_cos, cyclic_month_sin, month_start,
+                                      peak_season_flag, ratio)
 
 
 def add_ratio_features(df: DataFrame) -> DataFrame:
@@ -23,7 +24,6 @@ def add_ratio_features(df: DataFrame) -> DataFrame:
     Shares use ``arr_delay`` as divisor and are NULL when it is 0 or missing; there is no
     security share. ``month_sin``/``month_cos`` place the month on a circle.
     """
-    m = F.col("month")
     return df.withColumns({
         "delay_rate": ratio("arr_del15", "arr_flights"),
         "flight_date": month_start(),
@@ -33,9 +33,9 @@ def add_ratio_features(df: DataFrame) -> DataFrame:
         "weather_share": ratio("weather_delay", "arr_delay"),
         "nas_share": ratio("nas_delay", "arr_delay"),
         "late_aircraft_share": ratio("late_aircraft_delay", "arr_delay"),
-        "month_sin": F.sin(F.lit(2.0) * F.pi() * m / F.lit(12.0)),
-        "month_cos": F.cos(F.lit(2.0) * F.pi() * m / F.lit(12.0)),
-        "is_peak_season": F.coalesce(m.isin(PEAK_MONTHS).cast("int"), F.lit(0)),
+        "month_sin": cyclic_month_sin(),
+        "month_cos": cyclic_month_cos(),
+        "is_peak_season": peak_season_flag(),
     })
 
 

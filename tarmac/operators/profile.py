@@ -12,8 +12,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.config import CAUSE_COUNT_COLS, KEY_COLS, MEASURE_COLS, PEAK_MONTHS, SEED
-from tarmac.functions.columns import ratio
+from tarmac.config import CAUSE_COUNT_COLS, KEY_COLS, MEASURE_COLS, SEED
+from tarmac.functions.columns import (cyclic_month_cos, cyclic_month_sin, peak_season_flag,
+                                      ratio)
 from tarmac.operators.quantiles import exact_quantiles
 from tarmac.session import ship_package
 
@@ -80,15 +81,14 @@ FEATURE_SUMMARY_COLS = ["delay_rate", "cancel_rate", "carrier_share", "weather_s
 
 def raw_features(df: DataFrame) -> DataFrame:
     """Seven derived features on raw rows: no rows dropped and no fill."""
-    m = F.col("month")
     return df.select(
         ratio("arr_del15", "arr_flights").alias("delay_rate"),
         ratio("arr_cancelled", "arr_flights").alias("cancel_rate"),
         ratio("carrier_delay", "arr_delay").alias("carrier_share"),
         ratio("weather_delay", "arr_delay").alias("weather_share"),
-        F.sin(F.lit(2.0) * F.pi() * m / F.lit(12.0)).alias("month_sin"),
-        F.cos(F.lit(2.0) * F.pi() * m / F.lit(12.0)).alias("month_cos"),
-        F.coalesce(m.isin(PEAK_MONTHS).cast("int"), F.lit(0)).alias("is_peak_season"),
+        cyclic_month_sin().alias("month_sin"),
+        cyclic_month_cos().alias("month_cos"),
+        peak_season_flag().alias("is_peak_season"),
     )
 
 
