@@ -25,12 +25,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.words import shingle_set, split_by, word_hashes
-from tarmac.llm.workers import map_arrow, slices, utf8
+from tarmac.llm.workers import in_blocks, map_arrow, record, slices, utf8
 
 #: Frequent shingles that are put last in the order. More or fewer change the work, not the links.
 FREQUENT = 1 << 16
-#: Blocks of document ids told apart when sets are fetched again.
-ID_BLOCKS = 1 << 20
 _COUNT_EVERY = 1 << 21
 
 
@@ -131,27 +129,22 @@ def _possible(n1: Column, pos1: Column, n2: Column, pos2: Column, percent: int)
 def compare(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """Adds ``both`` and ``either``, intersection and union size, to every pair (a, b)."""
     def run(batches):
-        for batch in slices(batches, 512):
-            ids, sets = zip(*_sets(batch, words))
-            ends = np.cumsum([0, *[len(s) for s in sets]]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate(sets).view(np.int64)))],
-                names=["doc_id", "own"])
-
-    # Only documents in pairs need their sets. Their ids fall into a fixed number of blocks, so
-    # the table that is broadcast to leave out most others has a bound.
-    block = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BLOCKS))
-    blocks = pairs.select(F.explode(F.array(block("a"), block("b"))).alias("_block")).distinct()
-    wanted = docs.withColumn("_block", block("doc_id")).join(F.broadcast(blocks), "_block", "left_semi")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = map_arrow(wanted.select("doc_id", "text"), run, "doc_id long, own array<long>") \
-        .dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi").checkpoint()
-    left = sets.select(F.col("doc_id").alias("a"), F.col("own").alias("_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("own").alias("_b"))
-    both = F.size(F.array_intersect("_a", "_b")).cast("long")
-    return (pairs.join(right, "b").join(left, "a").withColumn("both", both)
-            .withColumn("either", F.size("_a") + F.size("_b") - F.col("both")).drop("_a", "_b"))
+        for batch in slices(batches, 256):
+            sides = []
+            for side in ("_a", "_b"):
+                found, counts = word_hashes([t.lower() for t in utf8(batch.column(side))])
+                sides.append([shingle_set(w, words) for w in split_by(found, counts)])
+            both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides)]
+            either = [len(x) + len(y) - n for x, y, n in zip(*sides, both)]
+            yield record(batch, ["a", "b"], both=pa.array(both, pa.int64()),
+                         either=pa.array(either, pa.int64()))
+
+    # Texts travel rather than shingle sets, which are larger and do not compress.
+    wanted, _ = in_blocks(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    left = wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("_a"))
+    right = wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("_b"))
+    joined = pairs.join(right, "b").join(left, "a").select("a", "b", "_a", "_b")
+    return map_arrow(joined, run, "a long, b long, both long, either long").dropDuplicates(["a", "b"])
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -166,13 +159,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     measured = measure_sets(docs, words).checkpoint()
     frequent = measured.filter("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-    listed = Window.partitionBy("shingle", F.col("n") == 0)
+    listed = Window.partitionBy("shingle", "copy")
     head = F.first(F.struct("doc_id", "n", "pos")).over(listed.orderBy("pos", "n", "doc_id"))
-    lists = (index_entries(docs, words, percent, frequent)
+    lists = (index_entries(docs, words, percent, frequent).withColumn("copy", F.col("n") == 0)
              .withColumn("entries", F.count(F.lit(1)).over(listed)).withColumn("head", head)
-             .filter("entries > 1 OR n = 0").drop("entries").checkpoint())
-    copies = lists.filter("n = 0").select(F.col("doc_id").alias("a"), F.col("shingle").alias("b"))
-    lists = lists.filter("n > 0")
+             .filter("entries > 1 OR copy").drop("entries").checkpoint())
+    copies = lists.filter("copy").select(F.col("doc_id").alias("a"), F.col("shingle").alias("b"))
+    lists = lists.filter("NOT copy")
 
     n, pos, top = F.col("n"), F.col("pos"), F.col("head")
     pairs = (lists.filter("doc_id <> head.doc_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, jaccard, packing, sharding
+from tarmac.llm import bpe, jaccard, packing, sharding, suffixes
 from tarmac.session import ensure_checkpoint_dir
 
 
@@ -44,3 +44,11 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles, directly or through others."""
     return jaccard.similar_documents(read_documents(spark, data_dir), words=4, percent=85)
+
+
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that occur earlier."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return suffixes.remove_repeats(docs, length=100).select(
+        "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -48,6 +48,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base, and at least as many of its inverse."""
+    return _POWERS.upto(n)
+
+
 def _segments(blobs: Sequence[bytes]) -> Iterator[tuple[int, bytes]]:
     """(text number, part) with parts cut only between words, at most a block if possible."""
     for i, blob in enumerate(blobs):

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarmac.session import ship_package
 
@@ -36,3 +37,20 @@ def record(batch: pa.RecordBatch, keep: list[str], **new: pa.Array) -> pa.Record
     """The kept columns of a batch followed by new ones."""
     return pa.RecordBatch.from_arrays([batch.column(c) for c in keep] + list(new.values()),
                                       names=keep + list(new))
+
+
+#: Blocks of document ids that are told apart when some documents are needed again.
+ID_BLOCKS = 1 << 20
+
+
+def in_blocks(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Splits ``docs`` into those that ``wanted`` (doc_id) may hold and those that it surely doesn't.
+
+    Ids hash to a fixed number of blocks, so the table of wanted blocks has a bound and can be
+    broadcast. It spares most other texts a shuffle while the wanted documents are a small share.
+    """
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BLOCKS))
+    blocks = F.broadcast(wanted.select(block.alias("_block")).distinct())
+    marked = docs.withColumn("_block", F.coalesce(block, F.lit(-1)))
+    return (marked.join(blocks, "_block", "left_semi").drop("_block"),
+            marked.join(blocks, "_block", "left_anti").drop("_block"))
