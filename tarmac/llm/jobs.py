@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, jaccard, packing, sharding, suffixes
+from tarmac.llm import (bpe, jaccard, language, licenses, packing, perplexity, personal, sharding,
+                        suffixes)
 from tarmac.session import ensure_checkpoint_dir
 
 
@@ -52,3 +53,32 @@ def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return suffixes.remove_repeats(docs, length=100).select(
         "doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
         "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from four fifths of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
+    model = language.train(docs.filter("NOT held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is worth keeping."""
+    return perplexity.judge_quality(read_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of e-mail and IP addresses, card and phone numbers in every document."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    found = personal.find_personal_data(docs, personal.train(docs))
+    count = lambda k: F.size(F.filter("base", lambda s: s.kind == k)).cast("long")
+    return found.select(
+        "doc_id", *[count(k).alias(f"n_{name}") for k, name in enumerate(personal.KINDS)],
+        F.sha2(personal.spans_text(F.col("base")), 256).alias("base_sha256"),
+        personal.spans_text(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document."""
+    return licenses.scan_licenses(read_documents(spark, data_dir))

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import zlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -125,6 +126,17 @@ def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
     return n - (x.bit_length() + 7) // 8
 
 
+def join_spans(spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Joins (doc_id, start, end) spans that overlap or touch."""
+    out: list[tuple[int, int, int]] = []
+    for doc, start, end in sorted(spans):
+        if out and out[-1][0] == doc and start <= out[-1][2]:
+            out[-1] = (doc, out[-1][1], max(end, out[-1][2]))
+        else:
+            out.append((doc, start, end))
+    return out
+
+
 def write_run(entries: list[tuple[bytes, int, int]]) -> bytes:
     """Front-codes sorted (string, doc_id, position) entries."""
     before, shared, tails = b"", [], []
@@ -134,13 +146,14 @@ def write_run(entries: list[tuple[bytes, int, int]]) -> bytes:
         tails.append(text[n:])
         before = text
     n = len(entries)
-    return b"".join([struct.pack("<I", n), np.array(shared, "<u4").tobytes(),
+    return zlib.compress(b"".join([struct.pack("<I", n), np.array(shared, "<u4").tobytes(),
                      np.array([len(t) for t in tails], "<u4").tobytes(),
-                     np.array([[d, p] for _, d, p in entries], "<i8").tobytes(), *tails])
+                     np.array([[d, p] for _, d, p in entries], "<i8").tobytes(), *tails]), 1)
 
 
 def read_run(run: bytes) -> Iterator[tuple[bytes, int, int, int]]:
     """(string, doc_id, position, prefix shared with the string before) of a front-coded run."""
+    run = zlib.decompress(run)
     n, = struct.unpack_from("<I", run)
     shared = np.frombuffer(run, "<u4", n, 4).tolist()
     sizes = np.frombuffer(run, "<u4", n, 4 + 4 * n).tolist()
@@ -215,7 +228,7 @@ def _surroundings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                         if lo <= hi:
                             found.append((doc, pos - hi, pos - lo + length))
                 rows.append((bucket, write_run(new), None, None, None))
-            rows += [(doc % buckets, None, doc, a, b) for doc, a, b in found]
+            rows += [(doc % buckets, None, doc, a, b) for doc, a, b in join_spans(found)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
@@ -239,7 +252,7 @@ def _surroundings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return map_arrow(docs, run, "bucket long, run binary, doc_id long, start long, end long")
 
 
-def find_repeats(runs: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def find_repeats(runs: list[bytes], length: int) -> list[tuple[int, int, int]]:
     """(doc_id, start, end) of the bytes around each suffix that strings seen earlier cover."""
     texts, docs, places, shared = zip(*merge_runs(runs))
     docs, places, shared = (np.array(x, np.int64) for x in (docs, places, shared))
@@ -264,7 +277,8 @@ def find_repeats(runs: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray
         lo[repeat] = np.minimum(lo[repeat], back)
         hi[repeat] = back
     found = np.flatnonzero(hi >= 0)
-    return docs[found], places[found] - hi[found], places[found] - lo[found] + length
+    return list(zip(docs[found].tolist(), (places[found] - hi[found]).tolist(),
+                    (places[found] - lo[found] + length).tolist()))
 
 
 def _merged(runs: DataFrame, length: int) -> DataFrame:
@@ -281,13 +295,13 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
             own, known = [], []
             for _, data, *span in group:
                 if data is None:
-                    known.append(span)
+                    known.append(tuple(span))
                 else:
                     own.append(data)
-            if known:
-                yield out(*zip(*known))
             if own:
-                yield out(*find_repeats(own, length))
+                known += find_repeats(own, length)
+            if known:
+                yield out(*zip(*join_spans(known)))
 
     return map_arrow(runs, run, "doc_id long, start long, end long")
 
