@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -247,6 +247,12 @@ class BytePairEncoder:
         return b"".join(map(get, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def encoder_for(config: str) -> BytePairEncoder:
+    """The encoder of a configuration, shared by all tasks of a worker with what it remembers."""
+    return BytePairEncoder(config)
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str,
                 most: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, list]]:
     """Slices of the batches with their texts, about ``most`` characters each."""
@@ -273,7 +279,7 @@ def encode_documents(docs: DataFrame, tokenizer_json: str, text: str = "text",
     keep = [c for c in docs.columns if c != ids]
 
     def run(batches):
-        encoder = BytePairEncoder(config.value)
+        encoder = encoder_for(config.value)
         for batch, texts in text_blocks(batches, text):
             found = encoder.encode_batch([t or "" for t in texts])
             yield record(batch, keep, **{ids: pa.array(found, pa.binary())})
@@ -289,7 +295,7 @@ def decode_documents(docs: DataFrame, tokenizer_json: str, ids: str = "token_ids
     keep = [c for c in docs.columns if c != text]
 
     def run(batches):
-        encoder = BytePairEncoder(config.value)
+        encoder = encoder_for(config.value)
         for batch in slices(batches, 256):
             found = [encoder.decode(x or b"") for x in batch.column(ids).to_pylist()]
             yield record(batch, keep, **{text: pa.array(found, pa.string())})

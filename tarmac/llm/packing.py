@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.bpe import BytePairEncoder, text_blocks
+from tarmac.llm.bpe import encoder_for, text_blocks
 from tarmac.llm.workers import map_arrow
 
 
@@ -109,7 +109,7 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int,
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def run(batches):
-        encoder, seen = BytePairEncoder(config.value), [0] * (capacity + 1)
+        encoder, seen = encoder_for(config.value), [0] * (capacity + 1)
         task = TaskContext.get().partitionId()
         for batch, texts in text_blocks(batches, "text"):
             rows = []
