@@ -29,17 +29,21 @@ def year_holdout(features: DataFrame, test_years: int = TEST_YEARS,
     per_year = (features.filter(F.col("year").isNotNull()).groupBy("year")
                 .agg(F.count_distinct("month").alias("months"))
                 .withColumn("full", F.col("months") == 12))
-    everything = Window.partitionBy()
     newest_first = F.sum(F.col("full").cast("int")).over(
         Window.orderBy(F.desc("year")).rowsBetween(Window.unboundedPreceding, 0))
-    n_full = F.sum(F.col("full").cast("int")).over(everything)
-    check = F.assert_true(n_full >= min_full_years,
-                          F.lit(f"need at least {min_full_years} full years to split"))
     split = (F.when(~F.col("full"), F.lit(None).cast("string"))
              .when(newest_first <= test_years, F.lit("test"))
              .otherwise(F.lit("train")))
-    return per_year.select("year", F.col("months").cast("long").alias("months"), "full",
-                           F.coalesce(check.cast("string"), split).alias("split"))
+    rows = per_year.select("year", F.col("months").cast("long").alias("months"), "full",
+                           split.alias("split"))
+    # One row that exists for an empty table too; every result row is joined to it, so the
+    # check runs whatever columns are selected later.
+    enough = (per_year.agg(F.coalesce(F.count_if("full"), F.lit(0)).alias("_n"))
+              .filter(F.assert_true(F.col("_n") >= min_full_years,
+                                    F.lit(f"need at least {min_full_years} full years to split")).isNull())
+              .select(F.lit(1).alias("_one")))
+    return (enough.join(rows.withColumn("_one", F.lit(1)), "_one", "left")
+            .select("year", "months", "full", "split"))
 
 
 def dense_codes(values: DataFrame, col: str) -> DataFrame:

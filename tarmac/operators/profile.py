@@ -221,18 +221,20 @@ def delay_rate_distribution(df: DataFrame, bins: int = 60) -> DataFrame:
 
 
 # ------------------------------------------------------------------------- correlation
-def _comoment_partials(cols: list[str]):
-    """Per task: pairwise counts, sums, sums of squares and cross-products as one row.
+def _comoment_partials(cols: list[str], centers: list[float]):
+    """Per task: pairwise counts, sums, sums of squares, cross-products and ranges as one row.
 
     Entry [a, b] of each k x k matrix covers the rows where both columns a and b are
-    present, so every pair keeps its own rows.
+    present, so every pair keeps its own rows. Values are taken from their column's center,
+    which keeps a large common offset from drowning the spread.
     """
     k = len(cols)
 
     def partials(batches):
-        acc = np.zeros((4, k, k))
+        acc = np.zeros((6, k, k))
+        acc[4], acc[5] = np.inf, -np.inf
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=np.float64, na_value=np.nan)
+            x = pdf[cols].to_numpy(dtype=np.float64, na_value=np.nan) - np.array(centers)
             present = ~np.isnan(x)
             xz = np.where(present, x, 0.0)
             mask = present.astype(np.float64)
@@ -240,6 +242,10 @@ def _comoment_partials(cols: list[str]):
             acc[1] += xz.T @ mask
             acc[2] += (xz * xz).T @ mask
             acc[3] += xz.T @ xz
+            for b in range(k):
+                own = x[present[:, b]]
+                acc[4, :, b] = np.fmin(acc[4, :, b], np.fmin.reduce(own, 0, initial=np.inf))
+                acc[5, :, b] = np.fmax(acc[5, :, b], np.fmax.reduce(own, 0, initial=-np.inf))
         yield pd.DataFrame({"stat": [acc.ravel()]})
 
     return partials
@@ -249,43 +255,39 @@ def correlation_matrix(df: DataFrame, cols: list[str] | None = None) -> DataFram
     """Pearson correlation of every pair of measures over rows where both are present.
 
     Each task folds its rows into pairwise co-moment matrices with NumPy (one row per
-    task); Spark sums those rows position by position, and the 105 pairs are read off the
-    summed vector. A pair with fewer than two rows or a constant column gives NULL.
+    task); Spark combines those rows position by position, and the pairs are read off the
+    combined vector. A pair with fewer than two rows or a constant column gives NULL.
     """
     cols = cols or MEASURE_COLS
     k = len(cols)
     ship_package(df.sparkSession)
-    parts = df.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(
-        _comoment_partials(cols), "stat array<double>")
-    # Summed statistics in long form: one row per column pair (a, b) with the count, the
-    # sum and the sum of squares of a (over rows where b is present too), and the
-    # cross-product sum.
-    cell = F.col("pos") % (k * k)
+    numbers = df.select(*[F.col(c).cast("double") for c in cols])
+    centers = [c or 0.0 for c in numbers.agg(*[F.avg(c) for c in cols]).first()]
+    parts = numbers.mapInPandas(_comoment_partials(cols, centers), "stat array<double>")
+    # Combined statistics in long form: one row per column pair (a, b) with the count, the
+    # sum and the sum of squares of a (over rows where b is present too), the cross-product
+    # sum and the range of a.
+    cell, stat = F.col("pos") % (k * k), (F.col("pos") / (k * k)).cast("int")
     sums = (parts.select(F.posexplode("stat").alias("pos", "v")).groupBy("pos")
-            .agg(F.sum("v").alias("v"))
+            .agg(F.sum("v").alias("total"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .withColumn("v", F.when(stat == 4, F.col("lo")).when(stat == 5, F.col("hi"))
+                        .otherwise(F.col("total")))
             .groupBy((cell / k).cast("int").alias("a"), (cell % k).cast("int").alias("b"))
-            .agg(*[F.max(F.when((F.col("pos") / (k * k)).cast("int") == m, F.col("v"))).alias(nm)
-                   for m, nm in enumerate(["n", "s1", "s2", "sxy"])]))
+            .agg(*[F.max(F.when(stat == m, F.col("v"))).alias(nm)
+                   for m, nm in enumerate(["n", "s1", "s2", "sxy", "lo", "hi"])]))
     mine = sums.filter(F.col("a") > F.col("b"))
-    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"),
-                        F.col("s1").alias("t1"), F.col("s2").alias("t2"))
+    other = sums.select(F.col("a").alias("b"), F.col("b").alias("a"), F.col("s1").alias("t1"),
+                        F.col("s2").alias("t2"), (F.col("lo") < F.col("hi")).alias("varies"))
     names = F.array(*[F.lit(c) for c in cols])
-    stats = mine.join(other, ["a", "b"]).select(
+    spread = lambda squares, x, y: F.col(squares) - F.try_divide(F.col(x) * F.col(y), F.col("n"))
+    corr = F.try_divide(spread("sxy", "s1", "t1"),
+                        F.sqrt(spread("s2", "s1", "s1") * spread("t2", "t1", "t1")))
+    defined = (F.col("n") >= 2) & (F.col("lo") < F.col("hi")) & F.col("varies") & corr.isNotNull()
+    return mine.join(other, ["a", "b"]).select(
         F.element_at(names, F.col("a") + 1).alias("column_a"),
         F.element_at(names, F.col("b") + 1).alias("column_b"),
-        "n", F.col("s2").alias("saa"), F.col("t2").alias("sbb"),
-        (F.col("sxy") - F.col("s1") * F.col("t1") / F.col("n")).alias("sxy"),
-        (F.col("s2") - F.col("s1") * F.col("s1") / F.col("n")).alias("syy"),
-        (F.col("t2") - F.col("t1") * F.col("t1") / F.col("n")).alias("sxx"))
-    # Rounding can leave a constant column with a spread of a few ulps; treat a spread
-    # below 1e-12 of the raw second moment as none.
-    spread_x = F.col("sxx") > F.lit(1e-12) * F.col("sbb")
-    spread_y = F.col("syy") > F.lit(1e-12) * F.col("saa")
-    corr = F.when((F.col("n") >= 2) & spread_x & spread_y,
-                  F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    return stats.select("column_a", "column_b",
-                        F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0)).alias("corr"),
-                        F.col("n").cast("long").alias("n_rows"))
+        F.when(defined, F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))).alias("corr"),
+        F.col("n").cast("long").alias("n_rows"))
 
 
 # -------------------------------------------------------------------- approximate stats
@@ -304,32 +306,19 @@ def approx_delay_rate_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFr
                                           enumerate(["q25", "q50", "q75", "q90"])]))
 
 
-def approx_route_cardinality(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct routes (carrier at airport) and airports reporting per year.
+def approx_route_cardinality(df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct routes (carrier at airport) and airports reporting per year, from sketches.
 
-    A HyperLogLog sketch (relative error ``rsd``) estimates each count. Hashing can
-    collide, so years whose estimate is small take the exact count from the distinct
-    (year, carrier, airport) keys, which are few there; large years keep the estimate.
+    A theta sketch keeps up to 2**``log_entries`` hashes: counts below that are exact, larger
+    ones have a relative error of about 1%. One pass, a bounded summary per year and task.
     """
-    years = df.filter(F.col("year").isNotNull())
-    est = years.groupBy("year").agg(
-        F.approx_count_distinct(F.struct("carrier", "airport"), rsd).alias("_routes_est"),
-        F.approx_count_distinct("airport", rsd).alias("_airports_est"))
-    small = est.filter((F.col("_routes_est") < exact_below)
-                       | (F.col("_airports_est") < exact_below)).select("year")
-    routes = (years.join(F.broadcast(small), "year", "left_semi")
-              .filter(F.col("carrier").isNotNull() & F.col("airport").isNotNull())
-              .select("year", "carrier", "airport").distinct())
-    exact = routes.groupBy("year").agg(F.count(F.lit(1)).alias("_routes"),
-                                       F.count_distinct("airport").alias("_airports"))
-    return (est.join(exact, "year", "left")
-            .select("year",
-                    F.when(F.col("_routes_est") < exact_below,
-                           F.coalesce("_routes", F.lit(0))).otherwise(F.col("_routes_est"))
-                    .cast("long").alias("routes"),
-                    F.when(F.col("_airports_est") < exact_below,
-                           F.coalesce("_airports", F.lit(0))).otherwise(F.col("_airports_est"))
-                    .cast("long").alias("airports")))
+    def distinct(c: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).cast("long")
+
+    route = F.concat("carrier", F.lit("|"), "airport")
+    return (df.filter(F.col("year").isNotNull()).groupBy("year")
+            .agg(F.coalesce(distinct(route), F.lit(0)).alias("routes"),
+                 F.coalesce(distinct(F.col("airport")), F.lit(0)).alias("airports")))
 
 
 # ---------------------------------------------------------------------- looks at rows
@@ -346,15 +335,15 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 def volume_delay_sample(df: DataFrame, n: int = 3000, seed: int = SEED) -> DataFrame:
     """A seeded uniform sample of up to ``n`` rows with arrivals and delays present.
 
-    Each row gets a pseudo-random key from a seeded hash of its values; the ``n``
-    smallest keys win. This is a distributed top-k (each task keeps at most ``n``), and
-    the same seed and input give the same rows.
+    Each row gets a pseudo-random key from a seeded hash of its values and, among equal rows,
+    its copy number; the ``n`` smallest keys win. This is a distributed top-k (each task keeps
+    at most ``n``), and the same seed and rows give the same sample.
     """
     eligible = df.filter(F.col("arr_flights").isNotNull() & F.col("arr_del15").isNotNull())
-    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
-    return eligible.orderBy(key).limit(n)
-
-
+    copies = (eligible.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))))
+    key = F.xxhash64(F.lit(seed), "_copy", *[F.col(c) for c in df.columns])
+    return copies.orderBy(key).limit(n).select(*df.columns)
 
 
 # Reference SQL of the profile checks, over the raw table registered as ``arrival_stats``.

@@ -60,7 +60,8 @@ def revision_impact(arrivals: DataFrame, releases: DataFrame) -> DataFrame:
                .filter(F.col("published_at").isNotNull() & F.col("month").isNotNull()))
     # One row per key and release: the release's own repeats of a key collapse first.
     per_release = (stamped.groupBy(*KEY_COLS, "release_id", "published_at")
-                   .agg(*[F.max(c).alias(c) for c in MEASURE_COLS]))
+                   .agg(F.max(F.struct(*MEASURE_COLS)).alias("_row"))
+                   .select(*KEY_COLS, "release_id", "published_at", "_row.*"))
     versions = Window.partitionBy(*KEY_COLS).orderBy("published_at", "release_id")
     prev = per_release.select(
         *KEY_COLS, "release_id",
@@ -96,14 +97,15 @@ def late_rows(arrivals: DataFrame, releases: DataFrame) -> DataFrame:
 
     A row is late when its (year, month) precedes the release's (period_year,
     period_month). ``max_months_late`` is the largest gap in months; ``earliest_month`` the
-    first day of the earliest late period. Rows without a valid month are not judged.
+    first day of the earliest late period. Rows without a valid month
+    count as rows but are not judged.
     """
     rel = releases.select("release_id", "file_name", "kind",
                           (F.col("period_year") * 12 + F.col("period_month") - 1)
                           .alias("_rp"))
     rows = (arrivals.filter(F.col("month").between(1, 12))
             .select("release_id", (F.col("year") * 12 + F.col("month") - 1).alias("_p")))
-    per = rows.groupBy("release_id").agg(F.count(F.lit(1)).alias("_rows"))
+    per = arrivals.groupBy("release_id").agg(F.count(F.lit(1)).alias("_rows"))
     joined = rows.join(F.broadcast(rel.select("release_id", "_rp")), "release_id", "inner")
     late = joined.filter(F.col("_p") < F.col("_rp")).groupBy("release_id").agg(
         F.count(F.lit(1)).alias("_late"), F.max(F.col("_rp") - F.col("_p")).alias("_gap"),
@@ -125,7 +127,7 @@ WITH r AS (SELECT release_id, file_name, kind, period_year * 12 + period_month -
            FROM releases),
 a AS (SELECT release_id, year * 12 + month - 1 AS p FROM arrival_stats
       WHERE month BETWEEN 1 AND 12),
-per AS (SELECT release_id, COUNT(*) AS n FROM a GROUP BY release_id),
+per AS (SELECT release_id, COUNT(*) AS n FROM arrival_stats GROUP BY release_id),
 late AS (SELECT a.release_id, COUNT(*) AS n, MAX(r.rp - a.p) AS gap, MIN(a.p) AS earliest
          FROM a JOIN r USING (release_id) WHERE a.p < r.rp GROUP BY a.release_id)
 SELECT r.release_id, r.file_name, r.kind, CAST(COALESCE(per.n, 0) AS BIGINT) AS rows,

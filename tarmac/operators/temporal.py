@@ -4,12 +4,9 @@ Lags count rows, not months: after a gap, ``lag1_delay`` is the last month obser
 The prior-row means group by airport alone over rows ordered by date and carrier, so at a
 shared airport the three rows before a row are mostly other carriers of the same month.
 
-Per-route and per-airport features use plain windows (one shuffle by airport) as long as
-the busiest airport's rows stay under a checked bound; beyond it, and always for the whole
-panel, sequences are cut into small buckets by ``sequence_lags``: a route by month, an
-airport by month and carrier, the whole panel by month and airport. Windows then run inside
-buckets and the first rows of a bucket take their predecessors from earlier buckets, so no
-task holds a whole airport or panel, even when one airport carries a large share of rows.
+Per-route and per-airport features use plain windows (one shuffle by airport): carriers and
+months are few, so an airport's rows have a bound however much the table grows. The sequence of
+the whole panel has none and is cut into small buckets, by month and airport (``sequence_lags``).
 """
 
 from __future__ import annotations
@@ -41,27 +38,6 @@ def _prior_mean(col: str, frame) -> F.Column:
     return F.when(F.count(col).over(frame) == ROLLING_ROWS, F.avg(col).over(frame))
 
 
-def _mean_of_lags(src: str) -> F.Column:
-    vals = [F.col(f"_lag{k}_{src}") for k in range(ROLLING_ROWS, 0, -1)]
-    present = F.lit(True)
-    total = F.lit(0.0)
-    for v in vals:
-        present = present & v.isNotNull()
-        total = total + v
-    return F.when(present, total / F.lit(float(ROLLING_ROWS)))
-
-
-# Largest airport (in rows) that plain per-airport windows may hold in one task; above it
-# the bucketed sequences take over.
-MAX_WINDOW_ROWS = 2_000_000
-
-
-def largest_airport_rows(panel: DataFrame) -> int:
-    """Rows of the busiest airport: one small aggregation, combined before the shuffle."""
-    biggest = panel.groupBy("airport").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-    return int(biggest[0] or 0)
-
-
 def _window_airport_means(panel: DataFrame, tie: list[str]) -> DataFrame:
     frame = (Window.partitionBy("airport")
              .orderBy("flight_date", "carrier", "release_id", *TIE_BREAK, *tie)
@@ -75,33 +51,6 @@ def _window_route_lags(panel: DataFrame, rate: str, tie: list[str]) -> DataFrame
     return panel.withColumns({f"lag{k}_delay": F.lag(rate, k).over(w) for k in LAGS})
 
 
-def add_airport_rolling_means(panel: DataFrame, tie: list[str] = ()) -> DataFrame:
-    """Means of three prior rows per airport, rows ordered by date, carrier, release.
-
-    The airport's sequence is cut into (airport, month, carrier) buckets, so even an
-    airport holding a large share of all rows is spread over many tasks.
-    """
-    sources = [src for _, src in ROLLING_SOURCES]
-    lagged = sequence_lags(panel, partition=["airport"], coarse=["flight_date"],
-                           fine=["carrier"], rest=["release_id", *TIE_BREAK, *tie],
-                           value_cols=sources, max_lag=ROLLING_ROWS)
-    helper = [f"_lag{k}_{src}" for src in sources for k in range(1, ROLLING_ROWS + 1)]
-    return lagged.withColumns({out: _mean_of_lags(src) for out, src in ROLLING_SOURCES}) \
-        .drop(*helper)
-
-
-def add_route_lags(panel: DataFrame, rate: str = "delay_rate", tie: list[str] = ()) -> DataFrame:
-    """``lagK_delay``: the rate K rows earlier on the same route (airport, carrier).
-
-    The route's sequence is cut into (airport, carrier, month) buckets.
-    """
-    lagged = sequence_lags(panel, partition=["airport", "carrier"], coarse=["flight_date"],
-                           fine=[], rest=["release_id", *TIE_BREAK, *tie],
-                           value_cols=[rate], max_lag=max(LAGS))
-    return lagged.withColumns({f"lag{k}_delay": F.col(f"_lag{k}_{rate}") for k in LAGS}) \
-        .drop(*[f"_lag{k}_{rate}" for k in range(1, max(LAGS) + 1)])
-
-
 def add_interactions(df: DataFrame) -> DataFrame:
     """Traffic times weather share and traffic times peak-season flag."""
     return df.withColumns({
@@ -110,36 +59,28 @@ def add_interactions(df: DataFrame) -> DataFrame:
     })
 
 
-def temporal_feature_table(panel: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS
-                           ) -> DataFrame:
+def temporal_feature_table(panel: DataFrame) -> DataFrame:
     """All temporal features, before the complete-case filter.
 
-    When the busiest airport has at most ``max_window_rows`` rows, plain windows run: the
-    airport window's hash partitioning on ``airport`` also serves the route window, so the
-    panel is shuffled once. A busier airport would load one task with all its rows, so
-    then both features come from bucketed sequences instead.
+    The airport window's hash partitioning on ``airport`` also serves the route window, so
+    the panel is shuffled once.
     """
     # Exact repeats tie on every column; one id per row, fixed before the shuffle, puts
     # them in the same relative order in both windows.
     rows = panel.withColumn("_row", F.monotonically_increasing_id())
-    if largest_airport_rows(panel) <= max_window_rows:
-        with_means = _window_airport_means(rows, ["_row"])
-        out = add_interactions(_window_route_lags(with_means, "delay_rate", ["_row"]))
-    else:
-        with_means = add_airport_rolling_means(rows, ["_row"])
-        out = add_interactions(add_route_lags(with_means, tie=["_row"]))
+    with_means = _window_airport_means(rows, ["_row"])
+    out = add_interactions(_window_route_lags(with_means, "delay_rate", ["_row"]))
     return out.select(*panel.columns, *TEMPORAL_COLS)
 
 
-def temporal_features(panel: DataFrame, observation: Observation | None = None,
-                      max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
+def temporal_features(panel: DataFrame, observation: Observation | None = None) -> DataFrame:
     """The model feature table: temporal features, then only rows without any NULL.
 
     Windows run before the filter, so dropped rows still count as earlier rows. Pass an
     ``Observation`` to have the row counts before and after reported by the same job
     that writes or collects the result.
     """
-    full = temporal_feature_table(panel, max_window_rows)
+    full = temporal_feature_table(panel)
     cols = full.columns
     if observation is not None:
         complete = F.lit(True)
@@ -152,21 +93,11 @@ def temporal_features(panel: DataFrame, observation: Observation | None = None,
     return full.dropna(how="any")
 
 
-def airport_lags(panel: DataFrame, max_window_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
-    """Lagged delay rates per airport across its carriers (panel without a carrier key).
-
-    Plain windows when the busiest airport fits ``max_window_rows``, else bucketed.
-    """
-    if largest_airport_rows(panel) <= max_window_rows:
-        w = Window.partitionBy("airport").orderBy("flight_date", "carrier", "release_id",
-                                                  *TIE_BREAK)
-        return panel.withColumns({f"lag{k}_delay": F.lag("delay_rate", k).over(w)
-                                  for k in LAGS}).select(LAG_OUTPUT_COLS)
-    lagged = sequence_lags(panel, partition=["airport"], coarse=["flight_date"],
-                           fine=["carrier"], rest=["release_id", *TIE_BREAK],
-                           value_cols=["delay_rate"], max_lag=max(LAGS))
-    return lagged.withColumns({f"lag{k}_delay": F.col(f"_lag{k}_delay_rate")
-                               for k in LAGS}).select(LAG_OUTPUT_COLS)
+def airport_lags(panel: DataFrame) -> DataFrame:
+    """Lagged delay rates per airport across its carriers (panel without a carrier key)."""
+    w = Window.partitionBy("airport").orderBy("flight_date", "carrier", "release_id", *TIE_BREAK)
+    return panel.withColumns({f"lag{k}_delay": F.lag("delay_rate", k).over(w)
+                              for k in LAGS}).select(LAG_OUTPUT_COLS)
 
 
 _GLOBAL_ORDER = dict(coarse=["flight_date"], fine=["airport"],

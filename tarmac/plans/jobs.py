@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import holdout, prepare, profile, reports, temporal
 from tarmac.sources import read_arrivals
+from tarmac.sources.tables import table_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def holdout_frames(spark, data_dir):
 
 # Profile and quality checks of the raw table.
 def table_shape(spark, data_dir):
-    return profile.table_shape(_raw(spark, data_dir))
+    return profile.table_shape(spark.read.parquet(table_path(data_dir, "arrival_stats")))
 
 
 def describe_numeric(spark, data_dir):

@@ -8,6 +8,7 @@ pushdown: a job that needs two columns reads two columns.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +85,9 @@ def read_arrivals_csv(spark: SparkSession, path: str) -> DataFrame:
         paths = [os.path.join(path, f) for f in files]
     else:
         paths = [path]
-    raw = (spark.read.option("header", "true").option("enforceSchema", "false")
-           .option("mode", "PERMISSIVE").csv(paths))
+    # Spark takes the column order of one file for all it reads at once, so each is read alone.
+    files = [spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(p) for p in paths]
+    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), files)
     # Header names decide the mapping; lenient casts give the declared types, with a
     # malformed value read as NULL. Whole numbers may be written as "6.0".
     def typed(f: T.StructField):

@@ -118,18 +118,3 @@ def test_partitioned_sequence_lags_equal_a_window_per_group(spark, seed):
     want = df.select("rest", *[F.lag("v", k).over(w).alias(f"_lag{k}_v") for k in (1, 2, 3)])
     assert sorted(got.select("rest", "_lag1_v", "_lag2_v", "_lag3_v").collect()) == \
         sorted(want.collect())
-
-
-def test_bucketed_features_equal_plain_windows(spark, root):
-    import os
-
-    from tarmac.operators.prepare import prepare_panel
-    from tarmac.operators.temporal import airport_lags
-    from tarmac.sources import read_arrivals
-    panel = prepare_panel(read_arrivals(spark, os.path.join(root, "sf0.01")))
-    plain = temporal_feature_table(panel)
-    bucketed = temporal_feature_table(panel, max_window_rows=0)
-    assert sorted(map(tuple, plain.collect()), key=str) == \
-        sorted(map(tuple, bucketed.collect()), key=str)
-    assert sorted(map(tuple, airport_lags(panel).collect()), key=str) == \
-        sorted(map(tuple, airport_lags(panel, max_window_rows=0).collect()), key=str)
