@@ -171,7 +171,8 @@ def test_personal_data(spark):
         spark.createDataFrame(rows, "doc_id long, text string"), None).withColumn(
             "s", personal.spans_text(F.col("spans"))).collect()}
     assert found[1].s == "email:5:12,ip:63:73,card:40:59,phone:16:33"
-    assert found[3].s == "email:34:39"
+    # The group before the 16 digits belongs to the same run, and all 19 pass the Luhn check.
+    assert found[3].s == "email:34:39,card:7:27"
     assert all(found[k].s == "" for k in (2, 4, 5, 6))
     masked = personal.mask(personal.find_personal_data(
         spark.createDataFrame(rows, "doc_id long, text string"), None)).filter("doc_id = 1").first().text
