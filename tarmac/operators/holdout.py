@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.config import FEATURE_COLS, MIN_FULL_YEARS, TARGET_COL, TEST_YEARS
+from tarmac.operators.sequence import number_rows
 
 ENCODED_COLS = ["carrier", "airport"]
 DESIGN_ID_COLS = ["split", "year", "month", "carrier", "airport", "release_id"]
@@ -49,21 +50,11 @@ def year_holdout(features: DataFrame, test_years: int = TEST_YEARS,
 def dense_codes(values: DataFrame, col: str) -> DataFrame:
     """Number the distinct non-NULL values of ``col`` 0..k-1 in code-point order.
 
-    Values are bucketed by their first two characters, a prefix that keeps code-point
-    order; prefix sums over the bucket sizes (one row per prefix) give each bucket's
-    first code, and a window inside each bucket numbers its values. No task sorts the
-    whole dictionary.
+    No task sorts the whole dictionary, see ``number_rows``.
     """
-    distinct = values.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()) \
-        .distinct().withColumn("_b", F.substring("value", 1, 2))
-    sizes = distinct.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select("_b", F.coalesce(F.sum("_n").over(
-        Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_start"))
-    in_bucket = Window.partitionBy("_b").orderBy("value")
-    return (distinct.join(starts, "_b", "inner")
-            .select("value", (F.col("_start") + F.row_number().over(in_bucket) - 1)
-                    .cast("int").alias("code")))
+    distinct = values.select(F.col(col).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    return number_rows(distinct, [F.asc("value")], "code").select(
+        "value", (F.col("code") - 1).cast("int").alias("code"))
 
 
 def _with_split(features: DataFrame, test_years: int, min_full_years: int) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import CUTOFF, ZERO_FILLED_COLS
@@ -82,8 +82,8 @@ def prepare_panel(arrivals: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
     return add_ratio_features(filled)
 
 
-def preparation_counts(arrivals: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
-    """One row of counts explaining what ``prepare_panel`` drops, in one pass.
+def preparation_metrics(cutoff: _dt.date = CUTOFF) -> list[Column]:
+    """Counts over the raw rows that explain what ``prepare_panel`` drops.
 
     ``invalid_month`` counts rows with a missing or out-of-range month, whatever their
     arrivals; ``nonpositive_flights`` rows with NULL or non-positive arrivals;
@@ -92,7 +92,7 @@ def preparation_counts(arrivals: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFr
     valid_month = F.col("month").between(1, 12)
     positive = F.col("arr_flights") > 0
     date = month_start()
-    return arrivals.agg(
+    return [
         F.count(F.lit(1)).alias("input_rows"),
         F.count_if(~F.coalesce(valid_month, F.lit(False))).alias("invalid_month"),
         F.count_if(~F.coalesce(positive, F.lit(False))).alias("nonpositive_flights"),
@@ -100,31 +100,36 @@ def preparation_counts(arrivals: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFr
         .alias("after_cutoff"),
         F.count_if(F.coalesce(valid_month & positive & (date < F.lit(cutoff)), F.lit(False)))
         .alias("kept"),
-    )
+    ]
 
 
-def cutoff_audit(arrivals: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
-    """Rows and date range per year before and after the cutoff, over valid rows.
+def preparation_counts(arrivals: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
+    """One row of ``preparation_metrics``."""
+    return arrivals.agg(*preparation_metrics(cutoff))
+
 
-    The input is the rows the panel has before its cutoff filter (positive arrivals,
-    month 1..12). The job fails while running if a kept date is not before the cutoff.
+def audit_panel(arrivals: DataFrame, panel: DataFrame, cutoff: _dt.date = CUTOFF) -> DataFrame:
+    """Rows and date range per year of the valid rows, and of those that ``panel`` kept.
+
+    Valid rows have positive arrivals and a month in 1..12. The job fails while running, whatever
+    columns are selected, if the panel holds a date that is not before the cutoff.
     """
-    valid = valid_rows(arrivals).withColumn("flight_date", month_start())
-    kept = F.col("flight_date") < F.lit(cutoff)
-    audit = valid.groupBy("year").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(kept).alias("kept_rows"),
-        F.min("flight_date").alias("first_date"),
-        F.max("flight_date").alias("last_date"),
-        F.max(F.when(kept, F.col("flight_date"))).alias("last_kept_date"),
-    )
-    check = F.assert_true(
-        F.col("last_kept_date").isNull() | (F.col("last_kept_date") < F.lit(cutoff)),
-        F.lit(f"a kept date is on or after {cutoff.isoformat()}"),
-    )
-    # assert_true yields NULL when the check holds, so coalesce passes the date through.
-    return audit.withColumn("last_kept_date", F.coalesce(check.cast("date"),
-                                                         F.col("last_kept_date")))
+    valid = (valid_rows(arrivals).withColumn("flight_date", month_start()).groupBy("year")
+             .agg(F.count(F.lit(1)).alias("rows"), F.min("flight_date").alias("first_date"),
+                  F.max("flight_date").alias("last_date")))
+    kept = (panel.groupBy(F.col("year").alias("_year"))
+            .agg(F.count(F.lit(1)).alias("kept_rows"), F.max("flight_date").alias("last_kept_date")))
+    early = F.coalesce(F.col("last_kept_date") < F.lit(cutoff), F.lit(True))
+    message = F.lit(f"a kept date is on or after {cutoff.isoformat()}")
+    return (valid.join(kept, F.col("year").eqNullSafe(F.col("_year")), "left")
+            .filter(F.assert_true(early, message).isNull())
+            .select("year", "rows", F.coalesce("kept_rows", F.lit(0)).alias("kept_rows"),
+                    "first_date", "last_date", "last_kept_date"))
+
+
+def cutoff_audit(arrivals: DataFrame) -> DataFrame:
+    """The audit of the panel that ``prepare_panel`` makes of these rows."""
+    return audit_panel(arrivals, prepare_panel(arrivals))
 
 
 PREPARE_PANEL_SQL = """

@@ -1,9 +1,8 @@
 """Row validation: quality checks plus directory lookups, with reasons per row.
 
-Every raw row is kept and gets a sorted list of the checks it fails and a status. Exact
-copies are found by grouping on every column; the groups are pre-aggregated before the
-shuffle, and the join back to the rows is left to adaptive execution, which splits a
-skewed partition when one group of copies is very large.
+Every raw row is kept and gets a sorted list of the checks it fails and a status. Rows that
+are equal in every column are counted as one, in each task before the shuffle, checked once
+and written out again as often as they occur.
 """
 
 from __future__ import annotations
@@ -20,17 +19,16 @@ REASONS = ["cause_count_gap", "delayed_exceeds_flights", "invalid_month", "nonpo
            "null_flights", "repeated_row", "unknown_airport", "unknown_carrier"]
 
 
-def _exact_copies(rows: DataFrame, cols: list[str]) -> DataFrame:
-    """``_repeat``: true for all but one row of each group of rows equal in every column."""
-    with_id = rows.withColumn("_rid", F.monotonically_increasing_id())
-    groups = with_id.groupBy(*cols).agg(F.min("_rid").alias("_first"))
-    cond = F.lit(True)
-    g = groups.withColumnsRenamed({c: f"_g_{c}" for c in cols})
-    for c in cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_g_{c}"))
-    return (with_id.join(g, cond, "inner")
-            .withColumn("_repeat", F.col("_rid") != F.col("_first"))
-            .drop("_rid", "_first", *[f"_g_{c}" for c in cols]))
+#: Copies that are written out from one array; more copies take more arrays.
+_COPIES = 100_000
+
+
+def _with_copies(groups: DataFrame) -> DataFrame:
+    """Each row ``_n`` times; ``_repeat`` is true for all but one of them."""
+    block = F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(_COPIES))).alias("_from")
+    last = F.least(F.col("_from") + _COPIES, F.col("_n")) - 1
+    return (groups.select("*", block).select("*", F.explode(F.sequence("_from", last)).alias("_copy"))
+            .withColumn("_repeat", F.col("_copy") > 0))
 
 
 def validate_rows(arrivals: DataFrame, carriers: DataFrame, airports: DataFrame,
@@ -41,11 +39,12 @@ def validate_rows(arrivals: DataFrame, carriers: DataFrame, airports: DataFrame,
     grows with the data and its join is planned at run time.
     """
     cols = arrivals.columns
-    flagged = _exact_copies(arrivals, cols)
+    flagged = arrivals.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     known_c = carriers.select(F.col("carrier").alias("_kc")).distinct()
     known_a = airports.select(F.col("airport").alias("_ka")).distinct()
     flagged = (flagged.join(F.broadcast(known_c), F.col("carrier") == F.col("_kc"), "left")
                .join(known_a, F.col("airport") == F.col("_ka"), "left"))
+    flagged = _with_copies(flagged)
     total = F.lit(0.0)
     for c in CAUSE_COUNT_COLS:
         total = total + F.coalesce(F.col(c), F.lit(0.0))

@@ -2,8 +2,8 @@
 
 Pooled rates divide sums (each sum skips NULLs on its own and is 0 when all are NULL);
 unweighted rates average row-level ratios. Groups with a NULL key are left out. Every
-report is a partial-then-final hash aggregation; rankings order the aggregated result,
-which holds one row per name and is small.
+report is a partial-then-final hash aggregation; rankings order its result, one row per
+name, by ranges.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tarmac.config import CAUSES, MONTH_NAMES
 from tarmac.functions.columns import ratio, row_delay_rate
+from tarmac.operators.sequence import number_rows
 
 
 def _sum0(c: str) -> Column:
@@ -52,8 +53,8 @@ def year_month_pivot(df: DataFrame) -> DataFrame:
 def delay_ranking(df: DataFrame, name_col: str, min_flights: float) -> DataFrame:
     """Pooled rate per exact name with more than ``min_flights`` arrivals, worst first."""
     pooled = _pooled(df, name_col, "name").filter(F.col("total_flights") > min_flights)
-    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("delay_rate"), F.asc("name")))
-    return pooled.withColumn("rank", rank)
+    order = [F.desc_nulls_last("delay_rate"), F.asc("name")]
+    return number_rows(pooled, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def carrier_delay_ranking(df: DataFrame, min_flights: float = 10_000) -> DataFrame:
@@ -68,7 +69,9 @@ def airport_delay_ranking(df: DataFrame, min_flights: float = 50_000) -> DataFra
 
 def worst_airports(df: DataFrame, k: int = 15, min_flights: float = 50_000) -> DataFrame:
     """The ``k`` highest pooled rates of the airport ranking."""
-    return airport_delay_ranking(df, min_flights).filter(F.col("rank") <= k)
+    pooled = _pooled(df, "airport_name", "name").filter(F.col("total_flights") > min_flights)
+    order = [F.desc_nulls_last("delay_rate"), F.asc("name")]
+    return pooled.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def best_airports(df: DataFrame, k: int = 15, min_flights: float = 50_000) -> DataFrame:

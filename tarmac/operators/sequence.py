@@ -15,10 +15,26 @@ so no task receives more than one bucket's share however large the table is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Adds ``name``, the place of each row (from 1) in the given order of the whole table.
+
+    Rows are dealt to tasks by ranges of the order and numbered there; each task's numbers
+    start after the rows of the ranges before it. The order should have no ties.
+    """
+    ranges = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    # One row per task.
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return (ranges.withColumn(name, place).join(F.broadcast(starts), "_range")
+            .withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start"))
+
+
 def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[str],
                   value_cols: list[str], max_lag: int = 3,
                   partition: list[str] | None = None) -> DataFrame:

@@ -2,17 +2,25 @@
 
 ``data_dir`` holds the tables as ``<name>.parquet``. Raw-table reports read
 ``arrival_stats`` with its declared schema; modelling jobs share one training run per
-session and folder.
+session and folder. Jobs that prepare data write their tables under the shared checkpoint
+folder, return what was written and log how many rows each step dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import os
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tarmac.operators import holdout, prepare, profile, reports, temporal
+from tarmac.session import scratch_path
 from tarmac.sources import read_arrivals
 from tarmac.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_arrivals(spark, data_dir)
@@ -26,23 +34,35 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return temporal.temporal_features(_panel(spark, data_dir))
 
 
-def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Split and dictionaries read the feature table several times: write it once to the
-    # shared checkpoint folder instead of re-running its windows for each read.
-    return _features(spark, data_dir).checkpoint(eager=True)
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    log.info("%s: written to %s", name, path)
+    return spark.read.parquet(path)
 
 
 # Preparation and features.
 def prepare_panel(spark, data_dir):
-    return _panel(spark, data_dir)
+    """Writes the cleaned panel; the same pass counts the rows that each condition drops."""
+    counts = Observation("prepare_panel")
+    raw = _raw(spark, data_dir).observe(counts, *prepare.preparation_metrics())
+    panel = _written(spark, prepare.prepare_panel(raw), "panel")
+    log.info("prepare_panel: %s", counts.get)
+    return panel
 
 
 def cutoff_audit(spark, data_dir):
-    return prepare.cutoff_audit(_raw(spark, data_dir))
+    raw = _raw(spark, data_dir)
+    log.info("cutoff_audit: %s", prepare.preparation_counts(raw).first().asDict())
+    return prepare.cutoff_audit(raw)
 
 
 def temporal_features(spark, data_dir):
-    return _features(spark, data_dir)
+    """Writes the feature table and reports its size before and after dropping incomplete rows."""
+    counts = Observation("temporal_features")
+    table = _written(spark, temporal.temporal_features(_panel(spark, data_dir), counts), "features")
+    log.info("temporal_features: %s", counts.get)
+    return table
 
 
 def airport_lags(spark, data_dir):
@@ -62,11 +82,15 @@ def year_holdout(spark, data_dir):
 
 
 def category_codes(spark, data_dir):
-    return holdout.category_codes(_stored_features(spark, data_dir))
+    return holdout.category_codes(temporal_features(spark, data_dir))
 
 
 def holdout_frames(spark, data_dir):
-    return holdout.holdout_frames(_stored_features(spark, data_dir))
+    """Writes the train and test rows, one folder each."""
+    frames = holdout.holdout_frames(temporal_features(spark, data_dir))
+    path = scratch_path(spark, "holdout")
+    frames.write.partitionBy("split").parquet(path)
+    return spark.read.schema(frames.schema).parquet(path).select(*frames.columns)
 
 
 # Profile and quality checks of the raw table.
@@ -207,7 +231,6 @@ def cause_mix_by_year(spark, data_dir):
 def release_upsert(spark, data_dir):
     """Applies every release to a fresh current-panel table and returns that table."""
     from tarmac.operators.releases import ReleaseUpserter
-    from tarmac.session import scratch_path
     from tarmac.sources import read_releases
     upserter = ReleaseUpserter(spark, scratch_path(spark, "current-panel"))
     upserter.apply(_raw(spark, data_dir), read_releases(spark, data_dir), "all")
@@ -216,18 +239,14 @@ def release_upsert(spark, data_dir):
 
 def quality_quarantine(spark, data_dir):
     """Validates every raw row, writes the accepted and quarantined tables, returns all rows."""
-    import os
-
     from tarmac.operators.quality import validate_rows, write_validated
-    from tarmac.session import scratch_path
     from tarmac.sources import read_airports, read_carriers
     out = scratch_path(spark, "quality")
     validated = validate_rows(_raw(spark, data_dir), read_carriers(spark, data_dir),
                               read_airports(spark, data_dir))
-    write_validated(validated, out)
+    log.info("quality_quarantine: rows per reason: %s", write_validated(validated, out))
     accepted = spark.read.parquet(os.path.join(out, "accepted"))
     quarantined = spark.read.parquet(os.path.join(out, "quarantined"))
-    from pyspark.sql import functions as F
     ok = accepted.withColumn("reasons", F.array().cast("array<string>")) \
         .withColumn("status", F.lit("ok"))
     bad = quarantined.withColumn("status", F.lit("quarantined"))

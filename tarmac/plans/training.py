@@ -21,8 +21,9 @@ from tarmac.models.registry import TREE_MODELS, default_models
 from tarmac.operators.holdout import holdout_frames
 from tarmac.operators.prepare import prepare_panel, preparation_counts
 from tarmac.operators.temporal import temporal_features
-from tarmac.session import scratch_path
+from tarmac.session import modified_at, scratch_path
 from tarmac.sources import read_arrivals
+from tarmac.sources.tables import table_path
 
 
 @dataclass
@@ -35,13 +36,20 @@ class TrainingRun:
     models: list = field(default_factory=default_models)
     report: dict = field(default_factory=dict)
     fitted: dict = field(default_factory=dict)
+    versions: dict = field(default_factory=dict)
     parallel_fits: int = 7
 
     def path(self, name: str) -> str:
         return os.path.join(self.out_dir, name)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(self.versions.get(name, name)))
+
+    def _write_version(self, df: DataFrame, name: str) -> None:
+        """Writes a table that grows with the fitted models; readers of earlier ones keep theirs."""
+        version = f"{name}-{len(self.fitted)}-models"
+        df.write.mode("overwrite").parquet(self.path(version))
+        self.versions[name] = version
 
     def prepare(self) -> "TrainingRun":
         """Writes the cleaned panel, the feature table and the design rows."""
@@ -93,9 +101,8 @@ class TrainingRun:
         """Writes the importances of the fitted tree models and the metrics table."""
         trees = [self.fitted[n] for n in TREE_MODELS if n in self.fitted]
         if trees:
-            E.importance_table(self.spark, trees).write.mode("overwrite") \
-                .parquet(self.path("importances"))
-        E.leaderboard(self.predictions()).write.mode("overwrite").parquet(self.path("metrics"))
+            self._write_version(E.importance_table(self.spark, trees), "importances")
+        self._write_version(E.leaderboard(self.predictions()), "metrics")
         return self
 
     def run(self) -> "TrainingRun":
@@ -107,11 +114,12 @@ _RUNS: dict = {}
 
 def training_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  models: list[str] | None = None) -> TrainingRun:
-    """The training run over ``data_dir``, reused within a session once it has run.
+    """The training run over ``data_dir``, reused within a session until the data change.
 
     ``models`` limits fitting to those names; a later call can add the others.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, data_dir,
+           modified_at(spark, table_path(data_dir, "arrival_stats")))
     run = _RUNS.get(key)
     if run is None:
         run = TrainingRun(spark, read_arrivals(spark, data_dir),

@@ -2,20 +2,20 @@
 
 Release files land in a folder; a file stream reads them (a few files per micro-batch) and
 ``foreachBatch`` merges each batch into the current panel with ``ReleaseUpserter``: rows of
-an unknown release or without a month go to the set-aside table under the batch id, every
-other row competes for its key by (published_at, release_id). The merge is idempotent, and
-the stream's checkpoint records which files were processed, so a restart neither loses
-nor repeats rows; a batch replayed after a crash rewrites the same months with the same
-rows.
-
-The yearly table is kept from monthly partial totals: after a batch, the totals of the
-months it touched are recomputed from those panel partitions, and the years are summed
-from the monthly table, which holds one row per month.
+an unknown release or without a month are set aside under the batch id, every other row
+competes for its key by (published_at, release_id). The release log is read anew for every
+batch, and rows whose release has become known join the next one. The stream's checkpoint
+records which files were processed; a batch replayed after a crash replaces its own folders,
+so a restart neither loses nor repeats rows.
+
+The yearly rates come from monthly totals. Each batch adds the totals of the months it
+touched, and the newest totals of a month count.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.functions.columns import ratio
-from tarmac.operators.releases import ReleaseUpserter, with_publication
+from tarmac.operators.releases import ReleaseUpserter
 from tarmac.sources import ARRIVAL_SCHEMA
 
 
@@ -33,7 +33,7 @@ class ReleaseStream:
 
     spark: SparkSession
     landing_dir: str
-    releases: DataFrame
+    releases: Callable[[], DataFrame]
     root: str
     files_per_trigger: int = 4
     yearly: bool = False
@@ -46,39 +46,19 @@ class ReleaseStream:
     def monthly_path(self) -> str:
         return os.path.join(self.root, "monthly_totals")
 
-    @property
-    def yearly_path(self) -> str:
-        return os.path.join(self.root, "yearly")
-
     @property
     def checkpoint_path(self) -> str:
         return os.path.join(self.root, "_stream_checkpoint")
 
-    def _update_totals(self, touched: DataFrame) -> None:
-        up = self.upserter
-        fresh = (up.panel().join(F.broadcast(touched), ["year", "month"], "left_semi")
-                 .groupBy("year", "month")
-                 .agg(F.sum("arr_flights").alias("flights"), F.sum("arr_del15").alias("delayed")))
-        monthly = fresh
-        if up._exists(self.monthly_path):
-            old = self.spark.read.parquet(self.monthly_path)
-            monthly = old.join(F.broadcast(touched), ["year", "month"], "left_anti") \
-                .unionByName(fresh)
-        # One row per month: small. Checkpointing cuts it loose from the files it replaces.
-        monthly = monthly.checkpoint(eager=True)
-        monthly.write.mode("overwrite").parquet(self.monthly_path)
-        yearly = (self.spark.read.parquet(self.monthly_path).groupBy("year")
-                  .agg(F.coalesce(F.sum("flights"), F.lit(0.0)).alias("total_flights"),
-                       F.coalesce(F.sum("delayed"), F.lit(0.0)).alias("total_delayed"))
-                  .withColumn("delay_rate", ratio("total_delayed", "total_flights")))
-        yearly.checkpoint(eager=True).write.mode("overwrite").parquet(self.yearly_path)
-
     def _each_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*[f.name for f in ARRIVAL_SCHEMA.fields])
-        touched = self.upserter.merge(with_publication(rows, self.releases), str(batch_id),
-                                      skip_applied=False)
-        if self.yearly and not touched.isEmpty():
-            self._update_totals(touched)
+        touched = self.upserter.apply(batch, self.releases(), str(batch_id), skip_applied=False)
+        if self.yearly:
+            # One row per month: small enough to broadcast whatever the panel's size.
+            totals = (self.upserter.panel()
+                      .join(F.broadcast(touched), ["year", "month"], "left_semi")
+                      .groupBy("year", "month").agg(F.sum("arr_flights").alias("flights"),
+                                                    F.sum("arr_del15").alias("delayed")))
+            totals.write.mode("overwrite").parquet(f"{self.monthly_path}/batch={batch_id}")
 
     def start(self, available_now: bool = True) -> StreamingQuery:
         stream = (self.spark.readStream.schema(ARRIVAL_SCHEMA)
@@ -95,10 +75,21 @@ class ReleaseStream:
         return self.upserter.panel()
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.upserter.set_aside_path)
+        """Rows without a month or whose release is still unknown."""
+        known = self.releases().select("release_id")
+        waiting = self.upserter.waiting().drop("batch")
+        return waiting.filter("month IS NULL").unionByName(
+            waiting.filter("month IS NOT NULL").join(known, "release_id", "left_anti"))
 
     def yearly_rates(self) -> DataFrame:
-        return self.spark.read.parquet(self.yearly_path)
+        """Pooled delay rate per year over the newest totals of every month."""
+        months = (self.spark.read.schema("year int, month int, flights double, delayed double, batch long")
+                  .parquet(self.monthly_path).groupBy("year", "month")
+                  .agg(F.max(F.struct("batch", "flights", "delayed")).alias("newest")))
+        return (months.groupBy("year")
+                .agg(F.coalesce(F.sum("newest.flights"), F.lit(0.0)).alias("total_flights"),
+                     F.coalesce(F.sum("newest.delayed"), F.lit(0.0)).alias("total_delayed"))
+                .withColumn("delay_rate", ratio("total_delayed", "total_flights")))
 
 
 def _yearly_sql() -> str:
