@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarmac.operators.prepare import audit_panel, prepare_panel
 from tarmac.operators.quality import validate_rows
 from tarmac.operators.releases import ReleaseUpserter, current_panel
+from tarmac.operators.revisions import revision_impact
 from tarmac.operators.sequence import number_rows
 from tarmac.plans.refresh import panel_features, refresh_features
 from tarmac.session import scratch_path
@@ -97,3 +98,14 @@ def test_row_numbers_follow_the_whole_order(spark):
     df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("v")).repartition(5)
     assert all(r.place == 1000 - r.v for r in number_rows(df, [F.desc("v")], "place").collect())
     assert number_rows(df.limit(0), [F.desc("v")], "place").isEmpty()
+
+
+def test_revision_impact_by_hand(spark):
+    log = _releases(spark).withColumns({
+        "kind": F.when(F.col("release_id") > 2, "revision").otherwise("initial"),
+        "file_name": F.concat(F.lit("file-"), F.col("release_id"))})
+    got = {r.release_id: r for r in revision_impact(_arrivals(spark), log).collect()}
+    assert sorted(got) == [3, 4]
+    assert (got[3].rows, got[3].keys_restated, got[3].keys_changed) == (2, 1, 1)
+    assert (got[3].rate_before, got[3].rate_after) == pytest.approx((1 / 10, 1 / 11))
+    assert (got[4].rate_before, got[4].rate_after) == pytest.approx((1 / 30, 1 / 31))
