@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.perplexity import trigram_codes
+from tarmac.llm.perplexity import gram_codes, symbols
 from tarmac.llm.workers import map_arrow, record, slices, utf8
 
 #: Language codes by family; others form a family of their own.
@@ -40,7 +40,7 @@ def family(lang: str) -> str:
 
 def features(text: bytes) -> np.ndarray:
     """Square roots of the shares of hashed trigrams, so that length does not matter."""
-    codes = trigram_codes(text).astype(np.uint32) * np.uint32(2654435761)
+    codes = gram_codes(symbols(text), 3).astype(np.uint32) * np.uint32(2654435761)
     return np.sqrt(np.bincount(codes >> np.uint32(21), minlength=FEATURES) / max(1, len(codes)))
 
 

@@ -195,6 +195,17 @@ def test_model_probabilities_add_up():
     assert np.allclose(sums, 1)
 
 
+def test_gathered_grams_equal_brute_force_and_ignore_copies(docs):
+    before = defaultdict(set)
+    for t in TEXTS.values():
+        s = perplexity.symbols(t.encode()).tolist()
+        for i in range(len(s) - 4):
+            before[sum(x * 64**(3 - k) for k, x in enumerate(s[i + 1:i + 5]))].add(s[i])
+    found = {r.code: r.n for r in perplexity.gather_grams(docs.union(docs)).collect()}
+    assert found == {code: len(seen) for code, seen in before.items()}
+    assert perplexity.judge_quality(docs.limit(0)).count() == 0
+
+
 def test_text_statistics(docs):
     for row in perplexity.judge_quality(docs).collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", TEXTS[row.doc_id])
