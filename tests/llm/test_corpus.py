@@ -232,3 +232,21 @@ def test_license_notices(spark):
     found = {r.doc_id: [(x.license, x.word) for x in r.licenses] for r in licenses.scan_licenses(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {1: [("Apache-2.0", 2)], 2: [], 3: [], 4: [("MIT", 0), ("GPL-3.0", 5)], 5: []}
+
+
+def test_license_texts_headers_and_tags(spark):
+    texts = dict(licenses.license_texts())
+    gpl = ("# This file is part of a tool. This program is free software: you can redistribute it and/or modify it "
+           "under the terms of the GNU General Public License as published by the Free Software Foundation, "
+           "either version {} of the License, or (at your option) any later version. See <http://www.gnu.org/>.")
+    changed = texts["MIT"].replace("charge", "cost").replace("furnished", "given").replace("CLAIM", "DEMAND")
+    rows = {1: ("Copyright A. Writer\n" + changed, ["MIT"]), 2: (gpl.format(2), ["GPL-2.0"]),
+            3: (gpl.format(3), ["GPL-3.0"]),
+            4: ("// SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR MIT\nint a;",
+                ["GPL-2.0", "MIT"]),
+            5: ("Available under the MIT Licence.", ["MIT"]), 6: ("Released under the river License", []),
+            7: ("This work is licensed under the GNU General Public License, version 4", [])}
+    rows |= {100 + i: (f"before {t} after", [name]) for i, (name, t) in enumerate(texts.items())}
+    found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.scan_licenses(spark.createDataFrame(
+        [(k, t) for k, (t, _) in rows.items()], "doc_id long, text string")).collect()}
+    assert found == {k: names for k, (_, names) in rows.items()}
