@@ -15,6 +15,10 @@ equal anchors finds every repeat.
    behind the known prefix.
 4. In the merged order, neighbours' common prefixes tell which strings are equal, and of equal
    strings all but the earliest are repeats.
+
+A footer that many documents share has different text around it each time, so all its suffixes
+would meet in one task. Around grams that are so frequent, the strings themselves are exchanged by
+hash instead, of equal ones in a task only the earliest.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +43,10 @@ BLOCK = 1 << 20
 #: Separates a suffix from the text before it; no UTF-8 text has this byte.
 END = b"\xff"
 _VALUE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+_STRING_VALUES = np.random.default_rng(8).integers(1, 2**63, (2, 256), dtype=np.uint64)
 _HELD = 1 << 22
+#: Occurrences of a gram up to which its suffixes are merged in one task (some 20 MB).
+FREQUENT = 1 << 15
 
 
 def _extreme(values: np.ndarray, width: int, function) -> np.ndarray:
@@ -86,7 +94,7 @@ def find_anchors(texts: list[bytes], length: int, gram: int = GRAM
 
 
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
-    """(gram, doc_id, pos, repeated): one row per gram and task, the rest as surely repeated.
+    """(gram, doc_id, pos, seen): one row per gram and task with its count, the rest as seen twice.
 
     Further occurrences of a gram in a task are known to be repeats, so they need not meet the
     others; they get a key of their own, which keeps frequent grams out of a single task.
@@ -99,11 +107,12 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
             order = np.argsort(gram, kind="stable")
             doc, pos, gram = doc[order], pos[order], gram[order]
             same = np.r_[False, gram[1:] == gram[:-1]]
-            repeated = same | np.r_[same[1:], False]
+            seen = np.full(len(gram), 2)
+            seen[~same] = np.diff(np.r_[np.flatnonzero(~same), len(gram)])
             own = mix(doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + pos.astype(np.uint64))
             return pa.RecordBatch.from_arrays(
                 [pa.array(np.where(same, own, gram).view(np.int64)), pa.array(doc), pa.array(pos),
-                 pa.array(repeated)], names=["gram", "doc_id", "pos", "repeated"])
+                 pa.array(seen, pa.int32())], names=["gram", "doc_id", "pos", "seen"])
 
         for batch in slices(batches, 512):
             ids = np.array(batch.column("doc_id"), np.int64)
@@ -116,7 +125,7 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
         if n:
             yield flush()
 
-    return map_arrow(docs, run, "gram long, doc_id long, pos long, repeated boolean")
+    return map_arrow(docs, run, "gram long, doc_id long, pos long, seen int")
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -203,14 +212,77 @@ def merge_runs(runs: list[bytes]) -> Iterator[tuple[bytes, int, int, int]]:
             node //= 2
 
 
-def _surroundings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
+def later_strings(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, int]:
+    """Which strings repeat an earlier one, and the place of the last one's first occurrence.
+
+    Strings are sorted by key (two hashes), document and start.
+    """
+    new = np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    return (docs != docs[first]) | (starts != starts[first]), int(first[-1])
+
+
+def hash_strings(parts: list[tuple[int, int, bytes]], length: int
+                 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, documents and starts of all strings of (doc_id, start, text) parts, sorted."""
+    data = np.frombuffer(b"".join(p for _, _, p in parts), np.uint8)
+    sizes = np.array([len(p) for _, _, p in parts])
+    up, down = powers(len(data) + 1)
+    ends = np.cumsum(sizes)
+    at = np.arange(len(data) - length + 1)
+    part = np.searchsorted(ends, at, "right")
+    inside = at + length <= ends[part]
+    at, part = at[inside], part[inside]
+    keys = []
+    for values in _STRING_VALUES:
+        sums = np.r_[np.uint64(0), np.cumsum(values[data] * up[:-1])]
+        keys.append(mix((sums[at + length] - sums[at]) * down[at]).view(np.int64))
+    docs = np.array([d for d, _, _ in parts], np.int64)[part]
+    starts = at - (ends - sizes)[part] + np.array([s for _, s, _ in parts], np.int64)[part]
+    order = np.lexsort((starts, docs, keys[1], keys[0]))
+    return np.array(keys)[:, order], docs[order], starts[order]
+
+
+def _grams_at(text: bytes, at: np.ndarray) -> np.ndarray:
+    """Hashes of the grams at some positions, as ``find_anchors`` gives them."""
+    data = np.frombuffer(text, np.uint8)[at[:, None] + np.arange(GRAM)]
+    return mix((_VALUE[data] * powers(GRAM)[0]).sum(1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _around(anchors: list[int], size: int, length: int) -> Iterator[tuple[int, int]]:
+    """(start, end) of the parts of a text whose strings hold one of the sorted anchors."""
+    spans: list[list[int]] = []
+    for a in anchors:
+        first, last = max(0, a - length + GRAM), min(a, size - length)
+        if spans and first <= spans[-1][1] + 1:
+            spans[-1][1] = last
+        else:
+            spans.append([first, last])
+    return ((first, last + length) for first, last in spans)
+
+
+def _surroundings(docs: DataFrame, length: int, buckets: int, frequent: np.ndarray) -> DataFrame:
     """Front-coded runs of the suffixes at each document's anchors, and repeats found already.
 
-    Rows (bucket, run, doc_id, start, end) have either a run or a repeat.
+    Rows (bucket, run, doc_id, start, end, high, low) have a run, a repeat, or, around the
+    ``frequent`` grams, the place and the key (high, low) of a string.
     """
     def run(batches):
         entries: dict[int, list] = {}
         found, n = [], 0
+        parts, held = [], 0
+
+        def strings():
+            keys, doc, start = hash_strings(parts, length)
+            later, _ = later_strings(keys, doc, start)
+            none = pa.nulls(int((~later).sum()))
+            own = [keys[1][~later] % buckets, none, doc[~later], start[~later], none, *keys[:, ~later]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) if c is not none else none.cast(k)
+                                              for c, k in zip(own, kinds)], names=names)
+            again = join_spans([(d, s, s + length) for d, s in zip(doc[later].tolist(), start[later].tolist())])
+            if again:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(
+                    zip(*((d % buckets, None, d, a, b, None, None) for d, a, b in again)), kinds)], names=names)
 
         def flush():
             rows = []
@@ -227,14 +299,25 @@ def _surroundings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                         lo, hi = max(0, length - right), min(len(text) - right - 1, length - GRAM)
                         if lo <= hi:
                             found.append((doc, pos - hi, pos - lo + length))
-                rows.append((bucket, write_run(new), None, None, None))
-            rows += [(doc % buckets, None, doc, a, b) for doc, a, b in join_spans(found)]
+                rows.append((bucket, write_run(new), None, None, None, None, None))
+            rows += [(doc % buckets, None, doc, a, b, None, None) for doc, a, b in join_spans(found)]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
         for batch in slices(batches, 256):
             for doc, text, anchors in zip(batch.column("doc_id").to_pylist(),
                                           utf8(batch.column("text")), batch.column("anchors").to_pylist()):
+                if len(frequent) and anchors:
+                    at = np.sort(np.array(anchors))
+                    hot = np.isin(_grams_at(text, at), frequent)
+                    anchors = at[~hot].tolist()
+                    for start, end in _around(at[hot].tolist(), len(text), length):
+                        for lo in range(start, end - length + 1, BLOCK):
+                            parts.append((doc, lo, text[lo:min(end, lo + BLOCK + length - 1)]))
+                            held += len(parts[-1][2])
+                            if held >= BLOCK:
+                                yield from strings()
+                                parts, held = [], 0
                 for a in anchors:
                     right = text[a:a + length]
                     key = int.from_bytes(hashlib.blake2b(right[:GRAM], digest_size=4).digest())
@@ -246,10 +329,12 @@ def _surroundings(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 entries, found, n = {}, [], 0
         if n:
             yield flush()
+        if parts:
+            yield from strings()
 
-    names = ["bucket", "run", "doc_id", "start", "end"]
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    return map_arrow(docs, run, "bucket long, run binary, doc_id long, start long, end long")
+    names = ["bucket", "run", "doc_id", "start", "end", "high", "low"]
+    kinds = [pa.int64(), pa.binary(), *[pa.int64()] * 5]
+    return map_arrow(docs, run, "bucket long, run binary, doc_id long, start long, end long, high long, low long")
 
 
 def find_repeats(runs: list[bytes], length: int) -> list[tuple[int, int, int]]:
@@ -283,9 +368,21 @@ def find_repeats(runs: list[bytes], length: int) -> list[tuple[int, int, int]]:
 
 def _merged(runs: DataFrame, length: int) -> DataFrame:
     def run(batches):
+        ready = []
+
         def rows():
+            first = np.zeros((4, 0), np.int64)
             for batch in batches:
-                yield from zip(*(batch.column(c).to_pylist() for c in batch.schema.names))
+                other = batch.column("high").is_null()
+                own = batch.filter(pc.invert(other))
+                if own.num_rows:
+                    own = np.c_[first, [np.array(own.column(c)) for c in ("high", "low", "doc_id", "start")]]
+                    later, at = later_strings(own[:2], *own[2:])
+                    first = own[:, at:at + 1]
+                    if later.any():
+                        ready.append(out(own[2][later], own[3][later], own[3][later] + length))
+                batch = batch.filter(other)
+                yield from zip(*(batch.column(c).to_pylist() for c in ("bucket", "run", "doc_id", "start", "end")))
 
         def out(doc, start, end):
             return pa.RecordBatch.from_arrays(
@@ -302,30 +399,40 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
                 known += find_repeats(own, length)
             if known:
                 yield out(*zip(*join_spans(known)))
+            yield from ready
+            ready.clear()
+        yield from ready
 
     return map_arrow(runs, run, "doc_id long, start long, end long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT) -> DataFrame:
     """Cuts every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier is a smaller doc_id, or a smaller start in the same document. Strings are judged on
     the input, may overlap and never cross documents. Adds to each row (doc_id, text and any
     others) ``kept`` (BINARY: the remaining bytes), ``n_removed`` and ``n_spans`` (maximal
     removed runs). A null text counts as empty. Repeated rows count as one document; a row
-    without doc_id is kept whole and removes nothing elsewhere.
+    without doc_id is kept whole and removes nothing elsewhere. Grams that occur more than
+    ``frequent`` (2 or more) times are spread over all tasks; that changes the work, not the result.
     """
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     anchors = _anchor_rows(own.filter("doc_id IS NOT NULL"), length)
-    repeated = (anchors.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("gram")))
-                .filter("repeated OR n > 1")
-                .groupBy("doc_id").agg(F.collect_set("pos").alias("anchors")).checkpoint())
+    repeated = (anchors.withColumn("n", F.sum("seen").over(Window.partitionBy("gram"))).filter("n > 1")
+                .groupBy("doc_id").agg(
+                    F.collect_set("pos").alias("anchors"),
+                    F.collect_set(F.when(F.col("n") > frequent, F.col("gram"))).alias("frequent"))
+                .checkpoint())
+    # At most one in ``frequent`` anchors, so the list is short.
+    often = np.array([r[0] for r in repeated.select(F.explode("frequent")).distinct().collect()],
+                     np.int64).view(np.uint64)
     near, _ = in_blocks(own, repeated)
     session = docs.sparkSession
     buckets = 4 * int(session.conf.get("spark.sql.shuffle.partitions"))
     runs = _surroundings(near.join(repeated, "doc_id").select("doc_id", "text", "anchors"),
-                         length, buckets)
-    spans = (_merged(runs.repartition("bucket").sortWithinPartitions("bucket"), length)
+                         length, buckets, often)
+    order = ["bucket", "high", "low", "doc_id", "start"] if len(often) else ["bucket"]
+    spans = (_merged(runs.repartition("bucket").sortWithinPartitions(*order), length)
              .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("_spans"))
              .checkpoint())
 

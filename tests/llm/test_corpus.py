@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -155,6 +155,28 @@ def test_repeats_equal_brute_force(docs, empty):
     assert suffixes.remove_repeats(empty).count() == 0
 
 
+def test_repeats_around_frequent_grams_meet_by_string(spark, docs, monkeypatch):
+    # One footer in every text, with other words around it each time.
+    footer = "All rights to this page and to its pictures stay with the people who made them. " * 2
+    rows = [(i, f"{_text(30)} {footer}{_text(30)}") for i in range(60)]
+    pages = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    merged = []
+    own = suffixes._merged
+    monkeypatch.setattr(suffixes, "_merged", lambda runs, n: merged.append(runs) or own(runs, n))
+    for table in (docs, pages):
+        usual, spread = ({r.doc_id: (bytes(r.kept), r.n_spans) for r in suffixes.remove_repeats(
+            table, frequent=n).collect()} for n in (suffixes.FREQUENT, 2))
+        assert usual == spread
+    assert all(len(spread[i][0]) <= len(t.encode()) - len(footer) for i, t in rows[1:])
+
+    def most(runs):
+        """Suffixes of the gram that has most of them in one task."""
+        found = runs.filter("run IS NOT NULL").select("run").collect()
+        return max(Counter(s[0][:suffixes.GRAM] for r in found for s in suffixes.read_run(r.run)).values(), default=0)
+
+    assert most(merged[-2]) >= len(rows) and most(merged[-1]) <= 2
+
+
 def test_merged_runs_are_sorted_with_their_common_prefixes():
     texts = [bytes(RNG.choice(b"ab") for _ in range(RNG.randint(1, 9))) for _ in range(300)]
     runs = [suffixes.write_run(sorted((t, i, 0) for i, t in enumerate(texts[k::7]))) for k in range(7)]
