@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tarmac.llm import (bpe, fingerprints, jaccard, language, licenses, packing, perplexity, personal,
                         sharding, suffixes)
 from tarmac.llm.components import connected_components
@@ -272,3 +273,14 @@ def test_license_texts_headers_and_tags(spark):
     found = {r.doc_id: [x.license for x in r.licenses] for r in licenses.scan_licenses(spark.createDataFrame(
         [(k, t) for k, (t, _) in rows.items()], "doc_id long, text string")).collect()}
     assert found == {k: names for k, (_, names) in rows.items()}
+
+
+def test_one_of_repeated_rows_and_of_copies_without_id_stays(spark):
+    a, b, c, d = (_text(60) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a + " end"), (3, b), (None, b), (None, c), (None, c), (None, c + " end"), (4, d), (5, None)]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t or "")) for k, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    unnamed = [t for k, t in kept if k is None]
+    assert sorted(k for k, _ in kept if k is not None) == [1, 3, 4, 5]
+    assert len(unnamed) == 1 and unnamed[0] in (c, c + " end")
