@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 4
 
 
 def add_sketch(docs: DataFrame, text: str = "text", out: str = "sketch",
@@ -39,14 +39,18 @@ def add_sketch(docs: DataFrame, text: str = "text", out: str = "sketch",
             .drop("_words", "_all", "_kept"))
 
 
-def containment(a: Column, b: Column) -> Column:
+def containment(a: Column, b: Column, fraction: float = FRACTION) -> Column:
     """Estimated share (0 to 1) of the smaller sketch's shingles that the larger one has.
 
-    Two empty sketches are alike (1), an empty and a filled one are not (0).
+    Two empty sketches are alike (1), an empty and a filled one are not (0). A short text's only
+    hash can lie above the threshold, where the other sketch leaves hashes out. If it is missing
+    there, the share is unknown (NULL).
     """
-    least = F.least(F.size(a), F.size(b))
-    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise(
-        (F.size(a) == F.size(b)).cast("double"))
+    least, most = F.least(F.size(a), F.size(b)), int(-2**63 + fraction * 2**64)
+    common = F.size(F.array_intersect(a, b))
+    lone = (F.get(a, F.lit(0)) >= most) | (F.get(b, F.lit(0)) >= most)
+    return F.when(least == 0, (F.size(a) == F.size(b)).cast("double")).when(
+        (common > 0) | ~lone, common / least)
 
 
 def merge_sketches(a: Column, b: Column, fraction: float = FRACTION) -> Column:

@@ -211,6 +211,15 @@ def test_sketches(docs):
     assert all(len(s) == 1 for s in same.values())
 
 
+def test_short_text_within_a_longer_one_is_never_absent(spark):
+    long = _text(400).split()
+    rows = [(" ".join(long), " ".join(long[i:i + 6])) for i in range(40)] + [("", ""), ("", "one two")]
+    pairs = fingerprints.add_sketch(spark.createDataFrame(rows, "text string, part string"))
+    found = [r[0] for r in fingerprints.add_sketch(pairs, "part", "own").select(
+        fingerprints.containment(F.col("sketch"), F.col("own"))).collect()]
+    assert set(found[:40]) == {1.0, None} and found[40:] == [1.0, 0.0]
+
+
 def test_model_probabilities_add_up():
     codes, counts = np.unique(np.random.default_rng(1).integers(0, 5000, 20_000), return_counts=True)
     model = perplexity.KneserNey(codes, counts)
