@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (bpe, jaccard, language, licenses, packing, perplexity, personal, sharding,
-                        suffixes)
-from tarmac.session import ensure_checkpoint_dir
+                        suffixes, warc)
+from tarmac.session import ensure_checkpoint_dir, scratch_path
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +82,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document."""
     return licenses.scan_licenses(read_documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all web pages to archives and lists the records that are read back from them."""
+    ensure_checkpoint_dir(spark)
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    files = warc.write_archives(pages, scratch_path(spark, "archive"))
+    return warc.read_archives(files).select(
+        warc.page_number("record_id").alias("page_id"), "payload_bytes",
+        F.coalesce(F.sha1("payload"), "payload_digest").alias("payload_digest"), "record_type",
+        warc.page_number("refers_to").alias("refers_to"))
