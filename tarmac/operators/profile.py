@@ -315,7 +315,8 @@ def approx_route_cardinality(df: DataFrame, log_entries: int = 14) -> DataFrame:
     def distinct(c: Column) -> Column:
         return F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).cast("long")
 
-    route = F.concat("carrier", F.lit("|"), "airport")
+    # The carrier's length tells where it ends, so different pairs never read alike.
+    route = F.concat(F.length("carrier").cast("string"), F.lit(":"), "carrier", "airport")
     return (df.filter(F.col("year").isNotNull()).groupBy("year")
             .agg(F.coalesce(distinct(route), F.lit(0)).alias("routes"),
                  F.coalesce(distinct(F.col("airport")), F.lit(0)).alias("airports")))

@@ -1,20 +1,16 @@
-"""Lags over one long ordered sequence without a single-task window.
+"""Places and lags in one long order without a single-task window.
 
-A window with no ``partitionBy`` sorts the whole table in one task. Here the sequence
-(ordered by ``coarse + fine + rest`` columns) is cut into buckets, one per distinct
-``coarse + fine`` value, which are contiguous runs of the order. Lags inside a bucket come
-from an ordinary partitioned window; a row among the first ``max_lag`` of its bucket takes
-the missing values from the rows just before the bucket, which are among the last
-``max_lag`` rows of earlier buckets. Global positions come from prefix sums of bucket sizes:
-first over the coarse buckets (a small table, e.g. one row per month), then over the fine
-buckets inside each coarse bucket (partitioned by the coarse key).
-
-Every shuffle is keyed by a bucket; a bucket holds the rows of one month at one airport,
-so no task receives more than one bucket's share however large the table is.
+A window with no ``partitionBy`` sorts the whole table in one task. Here rows are dealt to tasks by
+ranges of the order, whose size depends on nothing but the number of tasks. A row's place is its
+place in its range plus the rows of the ranges before. Its earlier rows lie in the same range,
+or among the last few rows of the ranges before, which are few enough for every task to know.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,89 +31,35 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
             .withColumn(name, F.col(name) + F.col("_start")).drop("_range", "_start"))
 
 
-def sequence_lags(df: DataFrame, coarse: list[str], fine: list[str], rest: list[str],
-                  value_cols: list[str], max_lag: int = 3,
+def sequence_lags(df: DataFrame, order: list[str], value_cols: list[str], max_lag: int = 3,
                   partition: list[str] | None = None) -> DataFrame:
-    """Add ``_lag{k}_{v}`` (k = 1..max_lag) for each value column ``v``.
+    """Adds ``_lag{k}_{v}`` (k = 1..max_lag), the value ``v`` of the k-th earlier row of the whole table.
 
-    Within each group of ``partition`` (the whole table when empty) the sequence order is
-    ``coarse + fine + rest``, all ascending with NULLs first. The k-th earlier row of the
-    sequence supplies the value; the first k rows get NULL. Rows tied on every order column
-    are ordered arbitrarily among themselves. A partition group may be as large as it likes:
-    work is spread by bucket, not by group.
+    Rows are ordered by the columns ``order``, ascending with NULLs first; rows tied on all of them
+    have an arbitrary but fixed order. The first k rows get NULL. With ``partition`` columns, only rows
+    with the same values there count as earlier, and a group may be as large as it likes.
     """
-    partition = list(partition or [])
-    # Bucket keys without NULLs keep every join a plain equi-join on the columns the
-    # window is partitioned by, so the joins reuse that partitioning. A NULL key becomes
-    # the type's smallest value; since the original columns lead the in-bucket order, a
-    # bucket merged that way is still ordered as the sequence is.
-    keyed_cols = partition + coarse + fine
-    smallest = {"date": F.lit("0001-01-01").cast("date"), "string": F.lit("")}
-    types = dict(df.dtypes)
-    bucket_exprs = {f"_k_{c}": F.coalesce(F.col(c), smallest.get(types[c], F.lit(0)).cast(types[c]))
-                    for c in keyed_cols}
-    df = df.withColumns(bucket_exprs)
-    part_k = [f"_k_{c}" for c in partition]
-    coarse_k = [f"_k_{c}" for c in coarse]
-    fine_k = [f"_k_{c}" for c in fine]
-    bucket = part_k + coarse_k + fine_k
-    order = [F.col(c).asc_nulls_first() for c in coarse + fine + rest]
-    in_bucket = Window.partitionBy(*bucket).orderBy(*order)
-    ranked = df.withColumns({
-        "_rn": F.row_number().over(in_bucket),
-        **{f"_in{k}_{v}": F.lag(v, k).over(in_bucket)
-           for v in value_cols for k in range(1, max_lag + 1)},
-    })
-
-    # Size and global start of each bucket from two levels of prefix sums. The table has
-    # one row per bucket; it is written once and read by each use below.
-    sizes = df.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_n"))
-    coarse_offsets = (sizes.groupBy(*part_k, *coarse_k).agg(F.sum("_n").alias("_cn"))
-                      .withColumn("_coff", F.coalesce(F.sum("_cn").over(
-                          Window.partitionBy(*part_k).orderBy(*coarse_k)
-                          .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                      .drop("_cn"))
-    if fine_k:
-        fine_w = Window.partitionBy(*part_k, *coarse_k).orderBy(*fine_k) \
-            .rowsBetween(Window.unboundedPreceding, -1)
-        foff = F.coalesce(F.sum("_n").over(fine_w), F.lit(0))
-    else:
-        foff = F.lit(0).cast("long")
-    offsets = (sizes.withColumn("_foff", foff)
-               .join(coarse_offsets, on=part_k + coarse_k, how="inner")
-               .select(*bucket, "_n", (F.col("_coff") + F.col("_foff")).alias("_start"))
-               .checkpoint(eager=True))
-
-    # Rows near a bucket's end, addressed by their global position.
-    tails = (ranked.join(offsets, on=bucket, how="inner")
-             .filter(F.col("_rn") > F.col("_n") - max_lag)
-             .select(*[F.col(c).alias(f"_t{c}") for c in part_k],
-                     (F.col("_start") + F.col("_rn")).alias("_pos"),
-                     *[F.col(v).alias(f"_t_{v}") for v in value_cols]))
-    # For each bucket, the values of the j-th row before its start (j = 1..max_lag).
-    wanted = offsets.select(*bucket, F.col("_start"),
-                            F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("_j"))
-    same_group = F.lit(True)
-    for c in part_k:
-        same_group = same_group & (F.col(c) == F.col(f"_t{c}"))
-    before = (wanted.join(tails, same_group
-                          & (F.col("_start") + F.lit(1) - F.col("_j") == F.col("_pos")),
-                          "inner")
-              .groupBy(*bucket)
-              .agg(*[F.max(F.when(F.col("_j") == j, F.struct(F.col(f"_t_{v}").alias("v"))))
-                     .getField("v").alias(f"_prev{j}_{v}")
-                     for v in value_cols for j in range(1, max_lag + 1)]))
-
-    joined = ranked.join(before, on=bucket, how="left")
-    # Lag k of the r-th row in its bucket: inside the bucket when k < r, else the
-    # (k - r + 1)-th row before the bucket.
+    partition = partition or []
+    order = [*partition, *order]
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    ranges = (df.repartitionByRange(*keys).withColumns(
+        {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}).checkpoint())
+    values = F.struct(*dict.fromkeys([*partition, *value_cols]))
+    own = Window.partitionBy("_range").orderBy(*keys, "_row")
+    back = Window.partitionBy("_range").orderBy(*[F.col(c).desc_nulls_last() for c in order], F.desc("_row"))
+    # The last rows of each range, a few per task.
+    tails = (ranges.select("_range", values.alias("_v"), F.row_number().over(back).alias("_back"))
+             .filter(F.col("_back") <= max_lag))
+    earlier = Window.orderBy("_range", F.desc("_back")).rowsBetween(-max_lag, -1)
+    before = (tails.withColumn("_before", F.collect_list("_v").over(earlier))
+              .groupBy("_range").agg(F.max_by("_before", "_back").alias("_before")))
+    ranked = ranges.withColumns({"_rn": F.row_number().over(own), **{
+        f"_in{k}": F.lag(values, k).over(own) for k in range(1, max_lag + 1)}})
+    joined = ranked.join(F.broadcast(before), "_range", "left")
     out = {}
-    for v in value_cols:
-        for k in range(1, max_lag + 1):
-            expr = F.col(f"_in{k}_{v}")
-            for r in range(1, k + 1):
-                expr = F.when(F.col("_rn") == r, F.col(f"_prev{k - r + 1}_{v}")).otherwise(expr)
-            out[f"_lag{k}_{v}"] = expr
-    helper = ["_rn"] + bucket + [f"_in{k}_{v}" for v in value_cols for k in range(1, max_lag + 1)] \
-        + [f"_prev{j}_{v}" for v in value_cols for j in range(1, max_lag + 1)]
-    return joined.withColumns(out).drop(*helper)
+    for k in range(1, max_lag + 1):
+        beyond = F.try_element_at("_before", F.least(F.col("_rn") - k - 1, F.lit(-1)))
+        found = F.when(F.col("_rn") > k, F.col(f"_in{k}")).otherwise(beyond)
+        same = reduce(and_, [found[c].eqNullSafe(F.col(c)) for c in partition], F.lit(True))
+        out |= {f"_lag{k}_{v}": F.when(same, found[v]) for v in value_cols}
+    return joined.select(*df.columns, *[c.alias(name) for name, c in out.items()])

@@ -14,9 +14,11 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators import holdout, prepare, profile, reports, temporal
+from tarmac.operators import (adjusted, attrition, holdout, names, prepare, profile, publication,
+                              reports, temporal)
+from tarmac.operators.releases import current_panel
 from tarmac.session import scratch_path
-from tarmac.sources import read_arrivals
+from tarmac.sources import read_arrivals, read_releases
 from tarmac.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -65,6 +67,19 @@ def temporal_features(spark, data_dir):
     return table
 
 
+def airport_month_features(spark, data_dir):
+    """Writes the history features of whole airports and reports how many rows were incomplete."""
+    counts = Observation("airport_month_features")
+    features = temporal.airport_month_features(_panel(spark, data_dir), counts)
+    table = _written(spark, features, "airport-months")
+    log.info("airport_month_features: %s", counts.get)
+    return table
+
+
+def row_attrition(spark, data_dir):
+    return attrition.row_attrition(_raw(spark, data_dir), _features(spark, data_dir))
+
+
 def airport_lags(spark, data_dir):
     return temporal.airport_lags(_panel(spark, data_dir))
 
@@ -227,11 +242,27 @@ def cause_mix_by_year(spark, data_dir):
     return reports.cause_mix_by_year(_raw(spark, data_dir))
 
 
+def carrier_mix_adjusted_rate(spark, data_dir):
+    return adjusted.carrier_mix_adjusted_rate(_raw(spark, data_dir))
+
+
+def delay_change_drivers(spark, data_dir):
+    return adjusted.delay_change_drivers(_raw(spark, data_dir))
+
+
+def traffic_recovery(spark, data_dir):
+    panel = current_panel(_raw(spark, data_dir), read_releases(spark, data_dir))
+    return adjusted.traffic_recovery(panel)
+
+
+def carrier_rename_history(spark, data_dir):
+    return names.carrier_rename_history(_raw(spark, data_dir))
+
+
 # Release maintenance and validation.
 def release_upsert(spark, data_dir):
     """Applies every release to a fresh current-panel table and returns that table."""
     from tarmac.operators.releases import ReleaseUpserter
-    from tarmac.sources import read_releases
     upserter = ReleaseUpserter(spark, scratch_path(spark, "current-panel"))
     upserter.apply(_raw(spark, data_dir), read_releases(spark, data_dir), "all")
     return upserter.panel()
@@ -254,6 +285,10 @@ def quality_quarantine(spark, data_dir):
 
 
 # Continuity and revisions.
+def point_in_time_lags(spark, data_dir):
+    return publication.point_in_time_lags(_panel(spark, data_dir), read_releases(spark, data_dir))
+
+
 def route_gaps(spark, data_dir):
     from tarmac.operators.revisions import route_gaps as gaps
     return gaps(_raw(spark, data_dir))
@@ -261,11 +296,9 @@ def route_gaps(spark, data_dir):
 
 def revision_impact(spark, data_dir):
     from tarmac.operators.revisions import revision_impact as impact
-    from tarmac.sources import read_releases
     return impact(_raw(spark, data_dir), read_releases(spark, data_dir))
 
 
 def late_rows(spark, data_dir):
     from tarmac.operators.revisions import late_rows as late
-    from tarmac.sources import read_releases
     return late(_raw(spark, data_dir), read_releases(spark, data_dir))

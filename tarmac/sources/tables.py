@@ -8,7 +8,6 @@ pushdown: a job that needs two columns reads two columns.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +60,7 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def _nan_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
+def nan_to_null(df: DataFrame, cols: list[str]) -> DataFrame:
     # Spark orders NaN above every number, so NaN > 0 would pass a positivity filter;
     # NULL is the only missing value inside the library.
     return df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in cols})
@@ -71,37 +70,7 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw monthly rows (``arrival_stats``) with the declared schema."""
     ensure_checkpoint_dir(spark)
     df = spark.read.schema(ARRIVAL_SCHEMA).parquet(table_path(data_dir, "arrival_stats"))
-    return _nan_to_null(df, MEASURE_COLS)
-
-
-def read_arrivals_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly release files as headed CSV: every ``*.csv`` of a folder, or one file.
-
-    Columns are matched to the declared schema by their header names, whatever their
-    order in the file; a folder without CSV files is an error.
-    """
-    if os.path.isdir(path):
-        files = sorted(f for f in os.listdir(path) if f.endswith(".csv"))
-        if not files:
-            raise FileNotFoundError(f"no CSV file in {path}")
-        paths = [os.path.join(path, f) for f in files]
-    else:
-        paths = [path]
-    # Spark takes the column order of one file for all it reads at once, so each is read alone.
-    files = [spark.read.option("header", "true").option("mode", "PERMISSIVE").csv(p) for p in paths]
-    raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), files)
-    # Header names decide the mapping; lenient casts give the declared types, with a
-    # malformed value read as NULL. Whole numbers may be written as "6.0".
-    def typed(f: T.StructField):
-        if f.name not in raw.columns:
-            return F.lit(None).cast(f.dataType).alias(f.name)
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            return c.try_cast("double").try_cast(f.dataType).alias(f.name)
-        return c.try_cast(f.dataType).alias(f.name)
-
-    df = raw.select([typed(f) for f in ARRIVAL_SCHEMA.fields])
-    return _nan_to_null(df, MEASURE_COLS)
+    return nan_to_null(df, MEASURE_COLS)
 
 
 def read_releases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from tarmac.operators import prepare, reports, temporal
 from tarmac.plans import jobs
+from tarmac.sources import read_arrivals
 
 
 def _plan(df) -> str:
@@ -31,21 +33,21 @@ def test_no_python_evaluation(spark, data_dir, name):
 
 
 def test_cutoff_reaches_the_scan(spark, data_dir):
-    plan = _plan(jobs.prepare_panel(spark, data_dir))
+    plan = _plan(prepare.prepare_panel(read_arrivals(spark, data_dir)))
     pushed = re.search(r"PushedFilters: \[([^\]]*)\]", plan).group(1)
     assert "LessThanOrEqual(year,2020)" in pushed
     assert "GreaterThanOrEqual(month,1)" in pushed
 
 
 def test_temporal_features_shuffle_once_by_airport(spark, data_dir):
-    plan = _plan(jobs.temporal_features(spark, data_dir))
+    plan = _plan(temporal.temporal_features(prepare.prepare_panel(read_arrivals(spark, data_dir))))
     shuffles = re.findall(
         r"Arguments: (hashpartitioning|rangepartitioning|SinglePartition)\(?([^,)]*)", plan)
     assert len(shuffles) == 1 and shuffles[0][1].startswith("airport")
 
 
 def test_reports_read_only_needed_columns(spark, data_dir):
-    plan = _plan(jobs.carrier_delay_ranking(spark, data_dir))
+    plan = _plan(reports.yearly_delay_rate(read_arrivals(spark, data_dir)))
     schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
     assert sorted(f.split(":")[0] for f in schema.split(",")) == \
-        ["arr_del15", "arr_flights", "carrier_name"]
+        ["arr_del15", "arr_flights", "year"]

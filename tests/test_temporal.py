@@ -93,7 +93,7 @@ def test_sequence_lags_equal_a_single_window(spark, seed):
         value = rnd.choice([None, rnd.random()])
         rows.append((date, airport, f"c{i:04d}", value))
     df = spark.createDataFrame(rows, "d date, airport string, rest string, v double")
-    got = sequence_lags(df, ["d"], ["airport"], ["rest"], ["v"], 3)
+    got = sequence_lags(df, ["d", "airport", "rest"], ["v"], 3)
     w = Window.orderBy(F.col("d").asc_nulls_first(), F.col("airport").asc_nulls_first(), "rest")
     want = df.select("rest", *[F.lag("v", k).over(w).alias(f"_lag{k}_v") for k in (1, 2, 3)])
     a = sorted(got.select("rest", "_lag1_v", "_lag2_v", "_lag3_v").collect())
@@ -112,7 +112,7 @@ def test_partitioned_sequence_lags_equal_a_window_per_group(spark, seed):
         rows.append((group, date, rnd.choice(["a", "b", "c"]), f"r{i:04d}",
                      rnd.choice([None, rnd.random()])))
     df = spark.createDataFrame(rows, "g string, d date, c string, rest string, v double")
-    got = sequence_lags(df, ["d"], ["c"], ["rest"], ["v"], 3, partition=["g"])
+    got = sequence_lags(df, ["d", "c", "rest"], ["v"], 3, partition=["g"])
     w = Window.partitionBy("g").orderBy(F.col("d").asc_nulls_first(),
                                         F.col("c").asc_nulls_first(), "rest")
     want = df.select("rest", *[F.lag("v", k).over(w).alias(f"_lag{k}_v") for k in (1, 2, 3)])
