@@ -12,6 +12,7 @@ from tarmac.config import SEED
 from tarmac.models.boosting import HistogramBooster
 from tarmac.models.forest import RandomForest
 from tarmac.models.linear import MeanBaseline, RidgeRegression
+from tarmac.models.residual import ResidualBoosting
 
 
 def mean_baseline():
@@ -27,9 +28,7 @@ def random_forest():
 
 
 def gradient_boosting():
-    return HistogramBooster("gradient_boosting", policy="depthwise", n_rounds=100,
-                            learning_rate=0.1, max_depth=3, min_child_rows=1.0,
-                            reg_alpha=0.0, reg_lambda=0.0, seed=SEED, importance="gain_share")
+    return ResidualBoosting("gradient_boosting", rounds=100, learning_rate=0.1, max_depth=3, seed=SEED)
 
 
 def depthwise_boosting():

@@ -64,40 +64,49 @@ def _with_split(features: DataFrame, test_years: int, min_full_years: int) -> Da
     return features.join(F.broadcast(years), "year", "inner")
 
 
-def category_codes(features: DataFrame, test_years: int = TEST_YEARS,
-                   min_full_years: int = MIN_FULL_YEARS) -> DataFrame:
-    """Code dictionaries of carrier and airport built from the training rows only."""
-    train = _with_split(features, test_years, min_full_years).filter(F.col("split") == "train")
+def code_dictionaries(train: DataFrame) -> DataFrame:
+    """Codes of the distinct carriers and airports of these rows: column_name, value, code."""
     parts = [dense_codes(train, c).select(F.lit(c).alias("column_name"), "value", "code")
              for c in ENCODED_COLS]
     return parts[0].unionByName(parts[1])
 
 
-def holdout_frames(features: DataFrame, test_years: int = TEST_YEARS,
-                   min_full_years: int = MIN_FULL_YEARS) -> DataFrame:
-    """Design rows: split, identifiers, 21 features (NULL as 0) and the label.
+def add_codes(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Adds ``carrier_enc`` and ``airport_enc``, -1 for values without a code.
 
     The carrier dictionary is bounded by the carrier list and is broadcast. The airport
     dictionary grows with the data, so its join is left to the planner: adaptive
     execution broadcasts it when its measured size is small and shuffles otherwise.
     """
-    rows = _with_split(features, test_years, min_full_years)
-    codes = category_codes(features, test_years, min_full_years)
-    out = rows
     for c in ENCODED_COLS:
         d = codes.filter(F.col("column_name") == c).select(
-            F.col("value").alias(c), F.col("code").alias(f"{c}_enc"))
+            F.col("value").alias(c), F.col("code").alias("_code"))
         d = F.broadcast(d) if c == "carrier" else d
-        out = out.join(d, c, "left")
-    filled = {c: F.coalesce(F.col(c), F.lit(0)).cast("int" if c in
-              ("is_peak_season", "carrier_enc", "airport_enc") else "double")
-              for c in DESIGN_FEATURES}
-    filled["carrier_enc"] = F.coalesce(F.col("carrier_enc"), F.lit(-1)).cast("int")
-    filled["airport_enc"] = F.coalesce(F.col("airport_enc"), F.lit(-1)).cast("int")
-    return out.select(*DESIGN_ID_COLS, *[filled[c].alias(c) for c in DESIGN_FEATURES],
-                      F.col(TARGET_COL).alias("label"))
+        rows = (rows.join(d, c, "left")
+                .withColumn(f"{c}_enc", F.coalesce("_code", F.lit(-1)).cast("int")).drop("_code"))
+    return rows
+
+
+def category_codes(features: DataFrame, test_years: int = TEST_YEARS,
+                   min_full_years: int = MIN_FULL_YEARS) -> DataFrame:
+    """Code dictionaries of carrier and airport built from the training rows only."""
+    train = _with_split(features, test_years, min_full_years).filter(F.col("split") == "train")
+    return code_dictionaries(train)
 
 
+def design_rows(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """Split, identifiers, 21 features (NULL as 0) and the label of rows that have a ``split``."""
+    whole = ("is_peak_season", "carrier_enc", "airport_enc")
+    filled = [F.coalesce(F.col(c), F.lit(0)).cast("int" if c in whole else "double").alias(c)
+              for c in DESIGN_FEATURES]
+    return add_codes(rows, codes).select(*DESIGN_ID_COLS, *filled, F.col(TARGET_COL).alias("label"))
+
+
+def holdout_frames(features: DataFrame, test_years: int = TEST_YEARS,
+                   min_full_years: int = MIN_FULL_YEARS) -> DataFrame:
+    """The train and test rows that models are fitted to and scored on."""
+    return design_rows(_with_split(features, test_years, min_full_years),
+                       category_codes(features, test_years, min_full_years))
 
 
 def _features_sql() -> str:
