@@ -15,6 +15,8 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
+from itertools import compress, repeat
+from operator import is_, not_
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,7 @@ CHUNKS = regex.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: White space (one character each) right before a space.
 _BEFORE_SPACE = [chr(c) + " " for c in range(0x3001) if chr(c) != "\u200b"
                  and regex.match(rf"[{SPACE}]", chr(c))]
+_ASCII_BEFORE_SPACE = [s for s in _BEFORE_SPACE if s.isascii()]
 #: Marks that often close a word; a run of them is one word of its own.
 CLOSING = ".,;:!?)"
 _NONE = np.int32(2**31 - 1)
@@ -96,30 +99,33 @@ class BytePairEncoder:
         while level > 1:
             tree[level // 2:level] = np.minimum(tree[level:2 * level:2], tree[level + 1:2 * level:2])
             level //= 2
-        words = np.flatnonzero(tree[1] != _NONE)
+        words = np.flatnonzero(tree[1] != _NONE).astype(np.int32)
+        # Places are addressed in the flattened arrays: row times n plus column.
+        tree, flat, after, before = tree.ravel(), symbols.ravel(), after.ravel(), before.ravel()
+        levels, end = places.bit_length() - 1, places * n
         while len(words):
-            best, node = tree[1, words], np.ones(len(words), np.int32)
-            for _ in range(places.bit_length() - 1):
-                node = 2 * node
-                node += tree[node, words] != best
-            here = node - places
-            there = after[here, words]
-            new, beyond, prior = self.merged[best], after[there, words], before[here, words]
-            symbols[here, words], symbols[there, words] = new, -1
-            after[here, words] = beyond
-            inner = np.minimum(beyond, places)
-            before[inner, words] = here
-            tree[places + there, words] = _NONE
-            tree[places + here, words] = self._ranks(new, symbols[inner, words])
-            has = prior >= 0
-            tree[places + prior[has], words[has]] = self._ranks(
-                symbols[prior[has], words[has]], new[has])
-            for leaf, of in ((places + there, words), (places + here, words),
-                             (places + prior[has], words[has])):
-                for _ in range(places.bit_length() - 1):
-                    leaf = leaf // 2
-                    tree[leaf, of] = np.minimum(tree[2 * leaf, of], tree[2 * leaf + 1, of])
-            words = words[tree[1, words] != _NONE]
+            best, node = tree[n + words], np.full(len(words), n, np.int32)
+            for _ in range(levels):
+                node *= 2
+                node += n * (tree.take(node + words) != best).astype(np.int32)
+            here = node - end + words
+            there = after.take(here) * n + words
+            beyond, prior, new = after.take(there), before.take(here), self.merged.take(best)
+            flat[here], flat[there], after[here] = new, -1, beyond
+            next_ = np.minimum(beyond, places) * n + words
+            before[next_] = (here - words) // n
+            has = np.flatnonzero(prior >= 0)
+            last, of = prior[has] * n + words[has], words[has]
+            ranks = self._ranks(np.concatenate([new, flat.take(last)]),
+                                np.concatenate([flat.take(next_), new[has]]))
+            tree[end + there], tree[end + here], tree[end + last] = _NONE, ranks[:len(words)], ranks[len(words):]
+            column = np.concatenate([words, words, of])
+            leaf = (np.concatenate([there, here, last]) - column) // n + places
+            for _ in range(levels):
+                leaf //= 2
+                left = 2 * n * leaf + column
+                tree[n * leaf + column] = np.minimum(tree.take(left), tree.take(left + n))
+            words = words[tree.take(n + words) != _NONE]
         return symbols[:-1]
 
     def _merge_long(self, word: bytes) -> bytes:
@@ -198,18 +204,17 @@ class BytePairEncoder:
         ids = self._encode_distinct({w for words in split for w in words})
         return [b"".join([ids[w] for w in words]) for words in split]
 
-    def _learn(self, parts: set[str]) -> None:
-        """Remembers the ids of parts, each of which follows a space."""
-        stems = {p: p.rstrip(CLOSING) for p in parts}
-        plain = {p: s for p, s in stems.items() if s.isalpha()}
-        self.known.update((w[1:], i) for w, i in self._encode_distinct(
-            {" " + s for s in plain.values() if s not in self.known}).items())
-        tails = {p[len(s):] for p, s in plain.items() if len(p) > len(s)}
-        tail_ids = self._encode_distinct(tails)
-        self.known.update([(p, self.known[s] + tail_ids[p[len(s):]])
-                           for p, s in plain.items() if len(p) > len(s)])
-        others = [p for p in parts if p not in plain]
-        self.known.update(zip(others, self._encode_chunks([" " + p for p in others])))
+    def _learn(self, parts: list[str]) -> None:
+        """Remembers the ids of distinct new parts, each of which follows a space."""
+        known, stems = self.known, [p.rstrip(CLOSING) for p in parts]
+        plain = [s.isalpha() for s in stems]
+        words = list(set(compress(stems, plain)).difference(known))
+        known.update(zip(words, self.encode_words([(" " + w).encode() for w in words])))
+        closed = [(p, s, p[len(s):]) for p, s in compress(zip(parts, stems), plain) if len(p) > len(s)]
+        tails = self._encode_distinct({t for _, _, t in closed})
+        known.update([(p, known[s] + tails[t]) for p, s, t in closed])
+        others = list(compress(parts, map(not_, plain)))
+        known.update(zip(others, self._encode_chunks([" " + p for p in others])))
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, joined."""
@@ -222,19 +227,24 @@ class BytePairEncoder:
             owners += [i] * len(cut[::2])
         # Between a character and a single space a word always ends, so such texts are cut by
         # spaces alone. White space that meets a space goes through the pattern.
-        parts = [[] if any(s in p for s in _BEFORE_SPACE) or p[-1:] == " " else p.split(" ")
-                 for p in pieces]
+        parts = [[] if p[-1:] == " " or any(map(p.__contains__, _ASCII_BEFORE_SPACE if p.isascii()
+                                                else _BEFORE_SPACE)) else p.split(" ") for p in pieces]
         if len(self.known) > self.remember:
             self.known.clear()
-        new = set().union(*[p[1:] for p in parts]).difference(self.known)
+        found = [list(map(self.known.get, p)) for p in parts]
+        gaps = [list(compress(range(len(f)), map(is_, f, repeat(None)))) for f in found]
+        # The first part of a text follows no space and is encoded apart.
+        new = {p[i] for p, gap in zip(parts, gaps) for i in gap if i}
         if new:
-            self._learn(new)
-        get = self.known.__getitem__
+            self._learn(list(new))
         heads = iter(self._encode_chunks([p[0] for p in parts if p]))
         out = [[] for _ in texts]
-        for piece, part, owner, mark in zip(pieces, parts, owners, marks):
+        for piece, part, ids, gap, owner, mark in zip(pieces, parts, found, gaps, owners, marks):
             if part:
-                out[owner] += [next(heads), *map(get, part[1:])]
+                for i in gap:
+                    ids[i] = self.known.get(part[i])
+                ids[0] = next(heads)
+                out[owner] += ids
             else:
                 out[owner] += self._encode_chunks(CHUNKS.findall(piece))
             if mark is not None:

@@ -27,8 +27,10 @@ from tarmac.llm.components import connected_components
 from tarmac.llm.words import shingle_set, split_by, word_hashes
 from tarmac.llm.workers import in_blocks, map_arrow, record, slices, utf8
 
-#: Frequent shingles that are put last in the order. More or fewer change the work, not the links.
-FREQUENT = 1 << 16
+#: Counters that tell rare shingles from frequent ones, by the top bits of a shingle's hash. Shingles may
+#: share one: any order that all sets follow gives the same links, a truer one gives fewer candidates.
+COUNTER_BITS = 22
+_BLOCK = 1 << 16
 _COUNT_EVERY = 1 << 21
 
 
@@ -43,57 +45,79 @@ def _digest(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
 def measure_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Set size of every document, and shingles seen several times in a stretch of documents.
+    """Set size of every document, and how many sets hold the shingles of each counter.
 
-    Rows have either (doc_id, n_shingles) or (shingle, seen).
+    Rows have either (doc_id, n_shingles) or (block, counts), where counts are those of a task. A set
+    that occurs several times in a task counts once.
     """
     def run(batches):
         known: set[bytes] = set()
+        total = np.zeros(1 << COUNTER_BITS, np.uint32)
         held, n_held = [], 0
-
-        def frequent():
-            values, seen = np.unique(np.concatenate(held), return_counts=True)
-            values, seen = values[seen > 3], seen[seen > 3]
-            none = pa.nulls(len(values), pa.int64())
-            return pa.RecordBatch.from_arrays(
-                [none, none, pa.array(values.view(np.int64)), pa.array(seen)], names=names)
-
         for batch in slices(batches, 512):
             rows = []
             for doc, own in _sets(batch, words):
                 rows.append((doc, len(own)))
                 if len(own) and (key := _digest(own)) not in known:
                     known.add(key)
-                    held.append(own)
+                    held.append(_counter(own))
                     n_held += len(own)
-            none = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.int64()) for c in zip(*rows)), none, none], names=names)
+                [*(pa.array(c, pa.int64()) for c in zip(*rows)), pa.nulls(len(rows), pa.int32()),
+                 pa.nulls(len(rows), pa.binary())], names=names)
             if n_held > _COUNT_EVERY:
-                yield frequent()
+                total += np.bincount(np.concatenate(held), minlength=len(total)).astype(np.uint32)
                 held, n_held = [], 0
         if held:
-            yield frequent()
+            total += np.bincount(np.concatenate(held), minlength=len(total)).astype(np.uint32)
+        if known:
+            blocks = total.reshape(-1, _BLOCK)
+            # One byte a counter where that holds them all.
+            counts = [b.astype(np.uint8 if b.max() < 256 else "<u4").tobytes() for b in blocks]
+            none = pa.nulls(len(blocks), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [none, none, pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array(counts)], names=names)
+
+    names = ["doc_id", "n_shingles", "block", "counts"]
+    return map_arrow(docs, run, "doc_id long, n_shingles long, block int, counts binary")
+
+
+def shingle_counts(measured: DataFrame) -> np.ndarray:
+    """The counters of all tasks added up: a table of fixed size, 16 MB."""
+    def run(batches):
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                own = np.frombuffer(counts, np.uint8 if len(counts) == _BLOCK else "<u4")
+                sums[block] = sums.get(block, np.zeros(_BLOCK, np.uint64)) + own
+        if sums:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sums), pa.int32()),
+                 pa.array([np.minimum(s, 2**32 - 1).astype("<u4").tobytes() for s in sums.values()])],
+                names=["block", "counts"])
 
-    names = ["doc_id", "n_shingles", "shingle", "seen"]
-    return map_arrow(docs, run, ", ".join(f"{n} long" for n in names))
+    parts = measured.filter("block IS NOT NULL").select("block", "counts").repartition("block")
+    total = np.zeros((1 << COUNTER_BITS) // _BLOCK * _BLOCK, np.uint32).reshape(-1, _BLOCK)
+    for r in map_arrow(parts, run, "block int, counts binary").collect():
+        total[r.block] = np.frombuffer(r.counts, "<u4")
+    return total.ravel()
 
 
-def index_entries(docs: DataFrame, words: int, percent: int, frequent: DataFrame) -> DataFrame:
+def index_entries(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Index entries (shingle, doc_id, n, pos) of every set that is new within its task.
 
     A document whose set the task has had before gives one row instead, with n = 0 and the
     earlier document's id in place of the shingle.
     """
-    rows = frequent.orderBy(F.desc("seen"), "shingle").limit(FREQUENT).collect()
-    often = np.array([r.shingle for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(often)
-    order_of = docs.sparkSession.sparkContext.broadcast(
-        (often[order], np.array([r.seen for r in rows], np.int64)[order]))
+    sent = docs.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches):
-        often, seen = order_of.value
+        seen = sent.value
         first: dict[bytes, int] = {}
         for batch in slices(batches, 512):
             out = []
@@ -104,9 +128,7 @@ def index_entries(docs: DataFrame, words: int, percent: int, frequent: DataFrame
                     out.append((doc, 0, np.array([earlier], np.int64).view(np.uint64)))
                     continue
                 n = len(own)
-                if len(often):
-                    at = np.minimum(np.searchsorted(often, own), len(often) - 1)
-                    own = own[np.argsort(np.where(often[at] == own, seen[at], 0), kind="stable")]
+                own = own[np.argsort(seen[_counter(own)], kind="stable")]
                 out.append((doc, n, own[:n - -(-percent * n // 100) + 1]))
             if out:
                 lengths = [len(o) for _, _, o in out]
@@ -158,10 +180,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     measured = measure_sets(docs, words).checkpoint()
-    frequent = measured.filter("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("seen").alias("seen"))
+    counts = shingle_counts(measured)
     listed = Window.partitionBy("shingle", "copy")
     head = F.first(F.struct("doc_id", "n", "pos")).over(listed.orderBy("pos", "n", "doc_id"))
-    lists = (index_entries(docs, words, percent, frequent).withColumn("copy", F.col("n") == 0)
+    lists = (index_entries(docs, words, percent, counts).withColumn("copy", F.col("n") == 0)
              .withColumn("entries", F.count(F.lit(1)).over(listed)).withColumn("head", head)
              .filter("entries > 1 OR copy").drop("entries").checkpoint())
     copies = lists.filter("copy").select(F.col("doc_id").alias("a"), F.col("shingle").alias("b"))
@@ -200,6 +222,6 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     more = compare(docs, across, words).filter(linked).select("a", "b").checkpoint()
     if not more.isEmpty():
         groups = connected_components(links.unionByName(more))
-    return (measured.filter("shingle IS NULL").select("doc_id", "n_shingles")
+    return (measured.filter("block IS NULL").select("doc_id", "n_shingles")
             .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.perplexity import gram_codes, symbols
 from tarmac.llm.workers import map_arrow, record, slices, utf8
+from tarmac.session import ship_package
 
 #: Language codes by family; others form a family of their own.
 FAMILIES = {
@@ -100,15 +101,15 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
 
     A null text, one without a letter, or any text if nothing was learned is ``und`` with score 0.
     """
-    keep = [c for c in docs.columns if c not in ("lang_pred", "score")]
+    ship_package(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
+    def predict(texts: pa.Array) -> pa.Array:
         langs, machines = sent.value["languages"], sent.value["machines"]
         groups = sorted({family(x) for x in langs})
-        for batch in slices(batches, 256):
-            found = []
-            for text in batch.column("text").to_pylist():
+        found = []
+        for at in range(0, len(texts), 64):  # few long texts at once
+            for text in texts.slice(at, 64).to_pylist():
                 if not langs or not any(c.isalpha() for c in text or ""):
                     found.append(("und", 0.0))
                     continue
@@ -116,9 +117,11 @@ def identify(docs: DataFrame, model: dict) -> DataFrame:
                 group, sure = _vote(groups, x, machines)
                 lang, surer = _vote([a for a in langs if family(a) == group], x, machines)
                 found.append((lang, float(sure * surer)))
-            pred, score = zip(*found)
-            yield record(batch, keep, lang_pred=pa.array(pred, pa.string()), score=pa.array(score))
-
-    kept = docs.select(*[F.col(f"`{c}`") for c in keep])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields)
-    return map_arrow(kept, run, f"{schema}, lang_pred string, score double")
+        pred, score = zip(*found) if found else ((), ())
+        return pa.StructArray.from_arrays([pa.array(pred, pa.string()), pa.array(score, pa.float64())],
+                                          names=["lang_pred", "score"])
+
+    # Only the texts go to Python, and only the answers come back.
+    keep = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "score", "_said")]
+    answer = F.arrow_udf(predict, "lang_pred string, score double")(F.col("text"))
+    return docs.select(*keep, answer.alias("_said")).select(*keep, "_said.lang_pred", "_said.score")

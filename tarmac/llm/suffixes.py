@@ -406,12 +406,14 @@ def _merged(runs: DataFrame, length: int) -> DataFrame:
     return map_arrow(runs, run, "doc_id long, start long, end long")
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT,
+                   as_text: bool = False) -> DataFrame:
     """Cuts every byte covered by a string of ``length`` bytes that also starts earlier.
 
     Earlier is a smaller doc_id, or a smaller start in the same document. Strings are judged on
     the input, may overlap and never cross documents. Adds to each row (doc_id, text and any
-    others) ``kept`` (BINARY: the remaining bytes), ``n_removed`` and ``n_spans`` (maximal
+    others) ``kept`` (BINARY: the remaining bytes, or with ``as_text`` their characters, without those that
+    a cut went through), ``n_removed`` and ``n_spans`` (maximal
     removed runs). A null text counts as empty. Repeated rows count as one document; a row
     without doc_id is kept whole and removes nothing elsewhere. Grams that occur more than
     ``frequent`` (2 or more) times are spread over all tasks; that changes the work, not the result.
@@ -449,15 +451,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, frequent: int = FREQUENT)
                         n += 1
                     at = max(at, b)
                 parts.append(text[at:])
-                kept.append(b"".join(parts))
-                removed.append(len(text) - len(kept[-1]))
+                removed.append(len(text) - sum(map(len, parts)))
+                kept.append("".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts))
                 count.append(n)
-            yield record(batch, keep, kept=pa.array(kept, pa.binary()),
+            yield record(batch, keep, kept=pa.array(kept, pa.string() if as_text else pa.binary()),
                          n_removed=pa.array(removed, pa.int64()), n_spans=pa.array(count, pa.int64()))
 
     columns = [F.col(f"`{c}`") for c in keep]
     touched, others = in_blocks(docs.select(*columns), spans)
-    whole = others.select(*columns, F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"),
+    whole = others.select(*columns, F.coalesce(F.col("text"), F.lit("")).cast(
+        "string" if as_text else "binary").alias("kept"),
                           F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
     cutting = touched.join(spans, "doc_id", "left").select(*columns, "_spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in whole.schema.fields)
