@@ -17,6 +17,7 @@ thousand cost one comparison each.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -77,8 +78,9 @@ def measure_sets(docs: DataFrame, words: int) -> DataFrame:
             total += np.bincount(np.concatenate(held), minlength=len(total)).astype(np.uint32)
         if known:
             blocks = total.reshape(-1, _BLOCK)
-            # One byte a counter where that holds them all.
-            counts = [b.astype(np.uint8 if b.max() < 256 else "<u4").tobytes() for b in blocks]
+            # Most counts of one task are 0 or 1 and shrink well.
+            counts = [zlib.compress(b.astype("<u4").tobytes() if b.max() > 255 else b.astype(np.uint8).tobytes(), 1)
+                      for b in blocks]
             none = pa.nulls(len(blocks), pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [none, none, pa.array(np.arange(len(blocks), dtype=np.int32)), pa.array(counts)], names=names)
@@ -93,7 +95,8 @@ def shingle_counts(measured: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = np.frombuffer(counts, np.uint8 if len(counts) == _BLOCK else "<u4")
+                data = zlib.decompress(counts)
+                own = np.frombuffer(data, np.uint8 if len(data) == _BLOCK else "<u4")
                 sums[block] = sums.get(block, np.zeros(_BLOCK, np.uint64)) + own
         if sums:
             yield pa.RecordBatch.from_arrays(
@@ -162,9 +165,8 @@ def compare(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
                          either=pa.array(either, pa.int64()))
 
     # Texts travel rather than shingle sets, which are larger and do not compress.
-    wanted, _ = in_blocks(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
-    left = wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("_a"))
-    right = wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("_b"))
+    left, right = (in_blocks(docs, pairs.select(F.col(side).alias("doc_id")))[0].select(
+        F.col("doc_id").alias(side), F.col("text").alias(f"_{side}")) for side in ("a", "b"))
     joined = pairs.join(right, "b").join(left, "a").select("a", "b", "_a", "_b")
     return map_arrow(joined, run, "a long, b long, both long, either long").dropDuplicates(["a", "b"])
 
