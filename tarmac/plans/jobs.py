@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import (adjusted, attrition, holdout, names, prepare, profile, publication,
                               reports, temporal)
+from tarmac.operators.history import PanelHistory
 from tarmac.operators.releases import current_panel
 from tarmac.session import scratch_path
 from tarmac.sources import read_arrivals, read_releases
@@ -268,6 +269,13 @@ def release_upsert(spark, data_dir):
     return upserter.panel()
 
 
+def panel_history(spark, data_dir):
+    """Writes every version of each route's months and returns that table."""
+    history = PanelHistory(spark, scratch_path(spark, "panel-history"))
+    history.add(_raw(spark, data_dir), read_releases(spark, data_dir), "all")
+    return history.table()
+
+
 def quality_quarantine(spark, data_dir):
     """Validates every raw row, writes the accepted and quarantined tables, returns all rows."""
     from tarmac.operators.quality import validate_rows, write_validated

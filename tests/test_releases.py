@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators.history import PanelHistory, as_of
 from tarmac.operators.prepare import audit_panel, prepare_panel
 from tarmac.operators.quality import validate_rows
 from tarmac.operators.releases import ReleaseUpserter, current_panel
@@ -65,6 +66,26 @@ def test_release_that_becomes_known_later(spark):
     assert _found(store.panel()) == _found(current_panel(rows, _releases(spark)))
 
 
+def test_history_by_release_in_any_order(spark):
+    back = [_row(1, "AA", "X", 10.0, 4)]  # restates what release 1 said
+    rows, log = _arrivals(spark, ROWS + back), _releases(spark)
+    store = PanelHistory(spark, scratch_path(spark, "history"))
+    assert store.table().isEmpty()
+    for i in (1, 4, 2, 3, 4):  # release 3 comes late, release 4 twice
+        store.add(rows.filter(F.col("release_id") == i), log, f"release-{i}")
+    day = lambda i: dt.datetime(2020, i, 1)
+    got = sorted((r.month, r.carrier, r.version, r.arr_flights, r.release_id, r.valid_from, r.valid_to or 0)
+                 for r in store.table().collect())
+    assert got == [(1, "AA", 1, 10.0, 1, day(1), day(3)), (1, "AA", 2, 11.0, 3, day(3), day(4)),
+                   (1, "AA", 3, 10.0, 4, day(4), 0), (1, "BB", 1, 20.0, 1, day(1), 0),
+                   (2, "AA", 1, 30.0, 2, day(2), day(4)), (2, "AA", 2, 31.0, 4, day(4), 0)]
+    assert as_of(store.table(), dt.datetime(2019, 1, 1)).isEmpty()
+    for i in range(1, 5):
+        figures = lambda df: sorted((r.month, r.carrier, r.arr_flights) for r in df.collect())
+        then = current_panel(rows, log.filter(F.col("published_at") <= day(i)))
+        assert figures(as_of(store.table(), day(i))) == figures(then)
+
+
 def test_refresh_drops_rows_that_a_restatement_empties(spark):
     rows = [_row(m, "AA", a, 10.0 + m, 1) for m in range(1, 9) for a in ("X", "Y")]
     restated = [_row(m, "AA", "X", None, 2) for m in range(1, 9)]
