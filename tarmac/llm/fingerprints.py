@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.workers import free_names
+
 SHINGLE_WORDS = 5
 FRACTION = 1 / 4
 
@@ -26,17 +28,17 @@ def add_sketch(docs: DataFrame, text: str = "text", out: str = "sketch",
     most = int(-2**63 + fraction * 2**64)
     hashed = F.transform(F.filter(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), r"[ \t-\r]+"),
                                   lambda w: w != ""), lambda w: F.xxhash64(w))
-    h, n = F.col("_words"), F.size("_words")
+    hashes, every, below = free_names(docs, "_words", "_all", "_kept")
+    h, n = F.col(hashes), F.size(hashes)
     shingles = F.when(n >= words, F.transform(
         F.sequence(F.lit(0), n - words),
         lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(words)]))
     ).otherwise(F.filter(F.array(F.xxhash64(h)), lambda _: n > 0))
-    kept = F.array_sort(F.array_distinct(F.filter("_all", lambda x: x < most)))
-    smallest = F.filter(F.array(F.array_min("_all")), lambda x: x.isNotNull())
-    return (docs.withColumn("_words", hashed).withColumn("_all", shingles)
-            .withColumn("_kept", kept)
-            .withColumn(out, F.when(F.size("_kept") > 0, F.col("_kept")).otherwise(smallest))
-            .drop("_words", "_all", "_kept"))
+    kept = F.array_sort(F.array_distinct(F.filter(every, lambda x: x < most)))
+    smallest = F.filter(F.array(F.array_min(every)), lambda x: x.isNotNull())
+    return (docs.withColumn(hashes, hashed).withColumn(every, shingles).withColumn(below, kept)
+            .withColumn(out, F.when(F.size(below) > 0, F.col(below)).otherwise(smallest))
+            .drop(hashes, every, below))
 
 
 def containment(a: Column, b: Column, fraction: float = FRACTION) -> Column:

@@ -20,6 +20,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.workers import free_names
+
 KINDS = ["email", "ip", "card", "phone"]
 _LOCAL = "[A-Za-z0-9._%+-]"
 # Possessive quantifiers and the conditions on where a match starts change no match; they keep
@@ -37,29 +39,40 @@ GENERATORS = {
     "phone": r"(?<![0-9(])(\(?[0-9]{2,5}\)?(?:[ .-]{1,2}[0-9]{2,5}){1,4}+)",
 }
 _SPAN = "struct<kind:int,start:int,end:int,text:string>"
+#: Matches whose places are added up in one go.
+CHUNK = 256
 
 
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
 
 
-def _matches(kind: str, pattern: str) -> Column:
-    """Spans (code points, end exclusive) of all matches in ``_text``, leftmost first."""
+def _matches(text: str, kind: str, pattern: str) -> Column:
+    """Spans (code points, end exclusive) of all matches in the column ``text``, leftmost first."""
     # The first \\G keeps a search that found nothing from starting again at every character.
     whole = F.lit(r"(?s)\G(.*?)" + pattern)
-    parts = F.zip_with(F.regexp_extract_all("_text", whole, 1), F.regexp_extract_all("_text", whole, 2),
+    parts = F.zip_with(F.regexp_extract_all(text, whole, 1), F.regexp_extract_all(text, whole, 2),
                        lambda skipped, found: F.struct(F.char_length(skipped).alias("skip"),
                                                        found.alias("text")))
-    state = f"struct<at:int,found:array<{_SPAN}>>"
-    start = F.struct(F.lit(0), F.array()).cast(state)
-
-    def step(s: Column, x: Column) -> Column:
+    # Adding to an array copies it, so places are added up within chunks, then from chunk to chunk.
+    chunks = F.transform(F.array(parts), lambda p: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(p) / CHUNK).cast("int")),
+        lambda i: F.slice(p, i * CHUNK + 1, F.lit(CHUNK))))
+    one, all_of_them = (f"struct<at:int,found:array<{x}>>" for x in (_SPAN, f"array<{_SPAN}>"))
+    empty = F.struct(F.lit(0), F.array())
+
+    def within(s: Column, x: Column) -> Column:
         begin = s.at + x.skip
         end = begin + F.char_length(x.text)
         span = F.struct(F.lit(KINDS.index(kind)), begin, end, x.text)
-        return F.struct(end, F.concat(s.found, F.array(span.cast(_SPAN)))).cast(state)
+        return F.struct(end, F.concat(s.found, F.array(span.cast(_SPAN)))).cast(one)
+
+    def onwards(s: Column, chunk: Column) -> Column:
+        moved = F.transform(chunk.found, lambda x: F.struct(x.kind, x.start + s.at, x.end + s.at, x.text).cast(_SPAN))
+        return F.struct(s.at + chunk.at, F.concat(s.found, F.array(moved))).cast(all_of_them)
 
-    return F.aggregate(parts, start, step, lambda s: s.found)
+    placed = F.transform(F.flatten(chunks), lambda chunk: F.aggregate(chunk, empty.cast(one), within))
+    return F.aggregate(placed, empty.cast(all_of_them), onwards, lambda s: F.flatten(s.found))
 
 
 def _valid(kind: str) -> Callable[[Column], Column]:
@@ -84,33 +97,51 @@ def _features(c: Column) -> Column:
         flag(c.before.rlike(r"[A-Za-z0-9_.\"'=+-]$")), flag(c.after.rlike(r"^[A-Za-z0-9_\"'=-]")))
 
 
+def _helpers(docs: DataFrame) -> list[str]:
+    """Names of the columns that hold the text, its base spans, their blocks and the candidates."""
+    return free_names(docs, "_text", "_base", "_blocks", "_candidates")
+
+
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Adds ``_base`` (spans of the strict patterns) and ``_candidates`` (with features, settled)."""
+    """Adds the columns of ``_helpers``; candidates come with their features and, where settled, a label."""
+    text, base, blocks, candidates = _helpers(docs)
     # Most texts have neither a digit nor an at sign and are done here.
-    some = F.col("_text").rlike(r"[0-9@]|\[at\]|\(at\)")
+    found = docs.withColumn(text, F.coalesce("text", F.lit("")))
+    some = F.col(text).rlike(r"[0-9@]|\[at\]|\(at\)")
     none = F.array().cast(f"array<{_SPAN}>")
-    base = F.concat(*[F.filter(_matches(k, p), _valid(k)) for k, p in BASE.items()])
-    found = docs.withColumn("_text", F.coalesce("text", F.lit(""))) \
-        .withColumn("_base", F.when(some, base).otherwise(none))
-    raw = found.withColumn("_raw", F.when(some, F.concat(
-        *[_matches(k, p) for k, p in GENERATORS.items()])).otherwise(none))
+    strict = F.concat(*[F.filter(_matches(text, k, p), _valid(k)) for k, p in BASE.items()])
+    found = found.withColumn(base, F.when(some, strict).otherwise(none))
+
+    # Base spans by block of the text, so that a candidate is compared with those near it only.
+    number = F.greatest(F.ceil(F.sqrt(F.size(base))), F.lit(1)).cast("int")
+    width = F.floor(F.char_length(text) / number).cast("int") + 1
+    found = found.withColumn(blocks, F.struct(width.alias("width"), F.transform(
+        F.sequence(F.lit(0), number - 1),
+        lambda i: F.filter(base, lambda b: (b.start < (i + 1) * width) & (b.end > i * width))).alias("spans")))
+
+    def place(c: Column) -> Column:
+        wide = F.col(f"{blocks}.width")
+        first, last = (F.floor(x / wide).cast("int") for x in (c.start, c.end - 1))
+        near = F.flatten(F.slice(F.col(f"{blocks}.spans"), first + 1, last - first + 1))
+        return F.struct(
+            c.kind.alias("kind"), c.start.alias("start"), c.end.alias("end"), c.text.alias("text"),
+            F.substring(text, F.greatest(c.start - 1, F.lit(1)), F.least(c.start, F.lit(2))).alias("before"),
+            F.substring(text, c.end + 1, F.lit(1)).alias("after"),
+            F.filter(near, lambda b: (b.start < c.end) & (b.end > c.start)).alias("met"))
 
     def settle(c: Column) -> Column:
-        same = F.exists("_base", lambda b: (b.kind == c.kind) & (b.start <= c.start) & (b.end >= c.end))
-        other = F.exists("_base", lambda b: (b.kind != c.kind) & (b.start < c.end) & (b.end > c.start))
-        digits = _digits(c.text)
-        wrong = (c.kind == KINDS.index("card")) & ~F.call_function("luhn_check", digits)
+        same = F.exists(c.met, lambda b: (b.kind == c.kind) & (b.start <= c.start) & (b.end >= c.end))
+        other = F.exists(c.met, lambda b: b.kind != c.kind)
+        wrong = (c.kind == KINDS.index("card")) & ~F.call_function("luhn_check", _digits(c.text))
         inner = c.after.rlike("^[A-Za-z0-9_]") | c.before.rlike("[A-Za-z0-9_]$")
-        taken = F.exists("_base", lambda b: (b.kind == c.kind) & (b.start < c.end) & (b.end > c.start))
+        taken = F.exists(c.met, lambda b: b.kind == c.kind)
         return F.struct(c.kind, c.start, c.end, _features(c).alias("features"), taken.alias("taken"),
                         F.when(same, 1.0).when(other | wrong | inner, 0.0).alias("label"))
 
-    around = F.transform("_raw", lambda c: F.struct(
-        c.kind.alias("kind"), c.start.alias("start"), c.end.alias("end"), c.text.alias("text"),
-        F.substring("_text", F.greatest(c.start - 1, F.lit(1)), F.least(c.start, F.lit(2))).alias("before"),
-        F.substring("_text", c.end + 1, F.lit(1)).alias("after")))
-    return raw.withColumn("_around", around).withColumn("_candidates", F.transform("_around", settle)) \
-        .drop("_raw", "_around")
+    generous = F.concat(*[_matches(text, k, p) for k, p in GENERATORS.items()])
+    return (found.withColumn(candidates, F.when(some, generous).otherwise(none))
+            .withColumn(candidates, F.transform(candidates, place))
+            .withColumn(candidates, F.transform(candidates, settle)))
 
 
 def _tree(node, x: Column) -> Column:
@@ -128,7 +159,8 @@ def train(docs: DataFrame, most: int = 10_000, precision: float = 0.98, trees: i
     Which ones is decided by a hash of their document and place; a third of them is held back
     to set the thresholds. None if the texts have no candidates of both sorts.
     """
-    settled = (find_candidates(docs.select("doc_id", "text")).select("doc_id", F.explode("_candidates").alias("c"))
+    texts = docs.select("doc_id", "text")
+    settled = (find_candidates(texts).select("doc_id", F.explode(_helpers(texts)[-1]).alias("c"))
                .filter("c.label IS NOT NULL").select("c.features", "c.label", "c.kind", F.xxhash64(
                    "doc_id", "c.start", "c.kind").alias("h"))
                .orderBy("h").limit(most).coalesce(2).cache())
@@ -165,14 +197,15 @@ def find_personal_data(docs: DataFrame, model: dict | None) -> DataFrame:
     repeated rows and other columns do not matter.
     """
     plain = lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.end.alias("end"))
-    found = find_candidates(docs).withColumn("base", F.array_sort(F.transform("_base", plain)))
+    helpers = _helpers(docs)
+    _, base, _, candidates = helpers
+    found = find_candidates(docs).withColumn("base", F.array_sort(F.transform(base, plain)))
     if not model or not model["thresholds"]:
-        return found.withColumn("spans", F.col("base")).drop("_text", "_base", "_candidates")
+        return found.withColumn("spans", F.col("base")).drop(*helpers)
     least = F.create_map(*[F.lit(x) for kv in model["thresholds"].items() for x in kv])
-    new = F.filter("_candidates", lambda c: ~c.taken & (c.label.isNull()) & (
+    new = F.filter(candidates, lambda c: ~c.taken & (c.label.isNull()) & (
         score(c.features, model) >= F.coalesce(F.try_element_at(least, c.kind), F.lit(2.0))))
-    return found.withColumn("spans", F.array_sort(F.array_distinct(F.concat(
-        "base", F.transform(new, plain))))).drop("_text", "_base", "_candidates")
+    return found.withColumn("spans", F.array_sort(F.concat("base", F.transform(new, plain)))).drop(*helpers)
 
 
 def mask(docs: DataFrame, spans: str = "spans") -> DataFrame:

@@ -19,6 +19,8 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.workers import free_names
+
 
 def ring(shards: int, virtual_nodes: int, cells: int) -> list[tuple[int, int]]:
     """(cell, shard) of every virtual node, clockwise."""
@@ -62,15 +64,15 @@ def shard_documents(docs: DataFrame, shards: int = 8, virtual_nodes: int = 64,
     """
     place = F.xxhash64("doc_id")
     counts = docs.groupBy(F.pmod(place, F.lit(cells)).alias("c")).count().collect()
+    keep = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    own, hashed, rank, cell, first, last, slot = free_names(docs, "_own", "_hash", "_rank", "_cell", "_from", "_to",
+                                                            "_slot")
     plan = docs.sparkSession.createDataFrame(
         plan_shards({r["c"]: r["count"] for r in counts}, shards, virtual_nodes, cells),
-        "_cell long, _from long, _to long, shard int, _slot long")
-    keep = [c for c in docs.columns if c not in ("shard", "slot")]
-    ranked = docs.select(*[F.col(f"`{c}`") for c in keep], F.pmod(place, F.lit(cells)).alias("_c"),
-                         place.alias("_h")).withColumn("_rank", F.row_number().over(
-                             Window.partitionBy("_c").orderBy("_h", "doc_id")) - 1)
+        f"{cell} long, {first} long, {last} long, shard int, {slot} long")
+    ranked = docs.select(*keep, F.pmod(place, F.lit(cells)).alias(own), place.alias(hashed)).withColumn(
+        rank, F.row_number().over(Window.partitionBy(own).orderBy(hashed, "doc_id")) - 1)
     # At most one row per cell and a few per shard: bounded by the ring, not by the data.
-    return (ranked.join(F.broadcast(plan), (F.col("_c") == F.col("_cell"))
-                        & (F.col("_rank") >= F.col("_from")) & (F.col("_rank") < F.col("_to")))
-            .select(*[F.col(f"`{c}`") for c in keep], "shard",
-                    (F.col("_slot") + F.col("_rank") - F.col("_from")).alias("slot")))
+    return (ranked.join(F.broadcast(plan), (F.col(own) == F.col(cell)) & (F.col(rank) >= F.col(first))
+                        & (F.col(rank) < F.col(last)))
+            .select(*keep, "shard", (F.col(slot) + F.col(rank) - F.col(first)).alias("slot")))

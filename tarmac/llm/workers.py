@@ -39,6 +39,18 @@ def record(batch: pa.RecordBatch, keep: list[str], **new: pa.Array) -> pa.Record
                                       names=keep + list(new))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns: underscores go in front until no column of ``df`` has the name."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        found.append(name)
+    return found
+
+
 #: Blocks of document ids that are told apart when some documents are needed again.
 ID_BLOCKS = 1 << 20
 
@@ -50,7 +62,8 @@ def in_blocks(docs: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]
     broadcast. It spares most other texts a shuffle while the wanted documents are a small share.
     """
     block = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BLOCKS))
-    blocks = F.broadcast(wanted.select(block.alias("_block")).distinct())
-    marked = docs.withColumn("_block", F.coalesce(block, F.lit(-1)))
-    return (marked.join(blocks, "_block", "left_semi").drop("_block"),
-            marked.join(blocks, "_block", "left_anti").drop("_block"))
+    name, = free_names(docs, "_block")
+    blocks = F.broadcast(wanted.select(block.alias(name)).distinct())
+    marked = docs.withColumn(name, F.coalesce(block, F.lit(-1)))
+    return (marked.join(blocks, name, "left_semi").drop(name),
+            marked.join(blocks, name, "left_anti").drop(name))

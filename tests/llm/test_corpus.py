@@ -7,9 +7,11 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -17,6 +19,7 @@ import corpus_pipeline
 from tarmac.llm import (bpe, fingerprints, jaccard, language, licenses, packing, perplexity, personal,
                         sharding, suffixes)
 from tarmac.llm.components import connected_components
+from tarmac.llm.workers import in_blocks
 
 RNG = random.Random(5)
 WORDS = ["the", "river", "Über", "naïve", "42", "don't", "runs,", "slowly.", "中文", "a", "<|endoftext|>"]
@@ -202,6 +205,27 @@ def test_personal_data(spark):
     assert masked == "mail [EMAIL] or [PHONE], card [CARD] at [IP]"
 
 
+def test_many_matches_in_one_text(spark):
+    # Made-up addresses, more than are placed in one go, between characters outside the basic plane.
+    text = " ".join(f"\U0001f600 u{i}@example.com 10.0.{i % 300}.1" for i in range(1100))
+    found = personal.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string"), None).first()
+    want = [(0, *m.span()) for m in re.finditer(r"u\d+@example\.com", text)]
+    want += [(1, *m.span()) for m in re.finditer(r"10\.0\.(\d+)\.1", text) if int(m[1]) < 256]
+    assert [tuple(s) for s in found.base] == want
+
+
+def test_columns_named_like_helpers_survive(spark):
+    names = ["_text", "_base", "_blocks", "_candidates", "_own", "_hash", "_rank", "_cell", "_from", "_to", "_slot",
+             "_words", "_all", "_KEPT", "_block"]
+    docs = spark.createDataFrame([(1, "mail me@example.com"), (2, None)], "doc_id long, text string") \
+        .select("*", *[F.lit(n).alias(n) for n in names])
+    wanted = docs.select("doc_id").limit(1)
+    for got in (personal.find_personal_data(docs, None), sharding.shard_documents(docs, shards=2),
+                fingerprints.add_sketch(docs), reduce(DataFrame.unionByName, in_blocks(docs, wanted))):
+        assert {tuple(r[n] for n in names) for r in got.collect()} == {tuple(names)}
+        assert got.count() == 2
+
+
 def test_sketches(docs):
     found = {r.doc_id: r.sketch for r in fingerprints.add_sketch(docs).collect()}
     same = defaultdict(set)
