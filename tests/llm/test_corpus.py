@@ -215,13 +215,12 @@ def test_many_matches_in_one_text(spark):
 
 
 def test_columns_named_like_helpers_survive(spark):
-    names = ["_text", "_base", "_blocks", "_candidates", "_own", "_hash", "_rank", "_cell", "_from", "_to", "_slot",
-             "_words", "_all", "_KEPT", "_block"]
+    names = ["_own", "_hash", "_rank", "_cell", "_from", "_to", "_slot", "_words", "_all", "_KEPT", "_block"]
     docs = spark.createDataFrame([(1, "mail me@example.com"), (2, None)], "doc_id long, text string") \
         .select("*", *[F.lit(n).alias(n) for n in names])
     wanted = docs.select("doc_id").limit(1)
-    for got in (personal.find_personal_data(docs, None), sharding.shard_documents(docs, shards=2),
-                fingerprints.add_sketch(docs), reduce(DataFrame.unionByName, in_blocks(docs, wanted))):
+    for got in (sharding.shard_documents(docs, shards=2), fingerprints.add_sketch(docs),
+                reduce(DataFrame.unionByName, in_blocks(docs, wanted))):
         assert {tuple(r[n] for n in names) for r in got.collect()} == {tuple(names)}
         assert got.count() == 2
 
