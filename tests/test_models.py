@@ -105,3 +105,12 @@ def test_one_round_stump_is_the_split_mean(spark):
                          features=["x1"]).fit(df)
     preds = sorted(r.prediction for r in m.transform(df).collect())
     assert preds == pytest.approx([0.1, 0.1, 0.9, 0.9], abs=1e-12)
+
+
+def test_trees_do_not_depend_on_how_rows_are_spread(spark):
+    df = _design(spark)
+    settings = dict(n_rounds=6, max_depth=3, features=["x1", "x2"], subsample=0.8, seed=7)
+    one, many = (HistogramBooster("b", rows_per_task=n, **settings) for n in (1000, 100))
+    assert many.blocks(df, many.bin_edges(df), 0.0, df.count()).getNumPartitions() == 6
+    for a, b in zip(one.fit(df).trees, many.fit(df).trees, strict=True):
+        assert (a.feature == b.feature).all() and (a.bin == b.bin).all() and (a.value == b.value).all()
