@@ -17,21 +17,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.models.residual import ResidualBoostingModel
+from tarmac.models.boosting import HistogramBoosterModel
+from tarmac.models.trees import Tree
 
 #: Rows whose conditions are tested at once; bounds a task's memory.
 SLICE = 2048
 
 
-def _leaves(node, path: dict) -> list[tuple[dict, float]]:
+def _leaves(tree: Tree, edges: list[np.ndarray], node: int, path: dict) -> list[tuple[dict, float]]:
     """(interval by feature, value) of every leaf; a row passes an interval if low < x <= high."""
-    if not node.getClass().getSimpleName().startswith("Internal"):
-        return [(path, node.prediction())]
-    split = node.split()
-    feature, cut = split.featureIndex(), split.threshold()
+    feature = int(tree.feature[node])
+    if feature < 0:
+        return [(path, float(tree.value[node]))]
+    cut = edges[feature][tree.bin[node]]
     low, high = path.get(feature, (-np.inf, np.inf))
-    return (_leaves(node.leftChild(), path | {feature: (low, min(high, cut))})
-            + _leaves(node.rightChild(), path | {feature: (max(low, cut), high)}))
+    return (_leaves(tree, edges, 2 * node + 1, path | {feature: (low, min(high, cut))})
+            + _leaves(tree, edges, 2 * node + 2, path | {feature: (max(low, cut), high)}))
 
 
 class LeafConditions:
@@ -109,15 +110,14 @@ def pattern_effects(conditions: LeafConditions, counts: np.ndarray) -> tuple[np.
     return effects, float((passing[:, size - 1] * conditions.value).sum())
 
 
-def explain_predictions(model: ResidualBoostingModel, train: DataFrame, rows: DataFrame) -> DataFrame:
+def explain_predictions(model: HistogramBoosterModel, train: DataFrame, rows: DataFrame) -> DataFrame:
     """Adds ``base``, ``predicted`` and ``<feature>_effect`` to every row of ``rows``.
 
     ``base`` is the mean prediction over ``train``; with all effects it adds up to ``predicted``, which
     is not clipped. A feature that no tree splits on has effect 0, and rows with equal features have
     equal effects. Without training rows every effect is 0.
     """
-    leaves = [(path, value * weight) for tree, weight in zip(model.ensemble.trees, model.ensemble.treeWeights)
-              for path, value in _leaves(tree._call_java("rootNode"), {})]
+    leaves = [leaf for tree in model.trees for leaf in _leaves(tree, model.edges, 0, {})]
     conditions = LeafConditions(leaves)
     features = F.array(*[F.col(c).cast("double") for c in model.features])
     effects, mean = pattern_effects(conditions, pattern_counts(train, features, conditions))
