@@ -251,13 +251,18 @@ def test_model_probabilities_add_up():
 
 
 def test_gathered_grams_equal_brute_force_and_ignore_copies(docs):
-    before = defaultdict(set)
+    seen = defaultdict(int)
     for t in TEXTS.values():
         s = perplexity.symbols(t.encode()).tolist()
-        for i in range(len(s) - 4):
-            before[sum(x * 64**(3 - k) for k, x in enumerate(s[i + 1:i + 5]))].add(s[i])
-    found = {r.code: r.n for r in perplexity.gather_grams(docs.union(docs)).collect()}
-    assert found == {code: len(seen) for code, seen in before.items()}
+        for i in range(len(s) - 3):
+            seen[sum(x * 64**(3 - k) for k, x in enumerate(s[i:i + 4]))] += 1
+    twice = {r.code: r.n for r in perplexity.gather_grams(docs.union(docs)).collect()}
+    assert twice == {code: 2 * n for code, n in seen.items()}
+    # Shorter runs count by what stands before them, so copies change nothing there.
+    codes = np.array(sorted(seen))
+    one, two = (perplexity.KneserNey(codes, k * np.array([seen[c] for c in codes])) for k in (1, 2))
+    for a, b in zip(one.levels[:-1], two.levels[:-1], strict=True):
+        assert all((x == y).all() for x, y in zip(a, b, strict=True))
     assert perplexity.judge_quality(docs.limit(0)).count() == 0
 
 
