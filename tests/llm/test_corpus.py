@@ -205,6 +205,24 @@ def test_personal_data(spark):
     assert masked == "mail [EMAIL] or [PHONE], card [CARD] at [IP]"
 
 
+def test_training_reads_every_settled_candidate(spark, monkeypatch):
+    # Made-up contacts: each text has an address, a phone number and a card number that fails its check.
+    docs = spark.range(9000).select(F.col("id").alias("doc_id"), F.concat(F.lit(
+        "u@example.com, +1 415 555 0100, 4111 1111 1111 1112. No. "), F.col("id").cast("string")).alias("text"))
+    settled = personal.find_candidates(docs).select(F.explode("_candidates").alias("c")).filter("c.label IS NOT NULL")
+    learned = []
+
+    class Watched(personal.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.agg(F.sum(self.getWeightCol())).first()[0])
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal, "GBTClassifier", Watched)
+    model = personal.train(docs)
+    assert learned[0] == pytest.approx(settled.count() * 2 / 3, rel=0.05) and learned[0] > 10_000
+    assert personal.KINDS.index("email") in model["thresholds"]
+
+
 def test_many_matches_in_one_text(spark):
     # Made-up addresses, more than are placed in one go, between characters outside the basic plane.
     text = " ".join(f"\U0001f600 u{i}@example.com 10.0.{i % 300}.1" for i in range(1100))
