@@ -54,7 +54,7 @@ def as_of(history: DataFrame, moment: _dt.datetime) -> DataFrame:
 class PanelHistory:
     """The history table under ``root/history``, by year and month.
 
-    ``root/statements`` keeps what each batch stated, also where it changed nothing: a release that arrives
+    ``root/statements`` keeps the rows of each batch as they came, also where it changed nothing: a release that arrives
     late can come between two equal statements. A batch rewrites the history of the months it touches and of
     no others. Its id names its content, so a batch that is added again, or stopped halfway and repeated,
     replaces itself.
@@ -70,9 +70,8 @@ class PanelHistory:
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
     def _write(self, rows: DataFrame, table: str, *by: str) -> None:
-        """Replaces the partitions that ``rows`` has. Large months are split over tasks, small ones share one."""
-        (rows.hint("rebalance", "year", "month").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", *by)
+        """Replaces the partitions that ``rows`` has."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month", *by)
          .parquet(os.path.join(self.root, table)))
 
     def table(self) -> DataFrame:
@@ -84,13 +83,15 @@ class PanelHistory:
         Rows without a month or of a release that ``releases`` does not name are left out; add them again
         once it does.
         """
-        stated = statements(admissible(with_publication(arrivals, releases))).checkpoint()
-        self._write(stated.withColumn("batch", F.lit(batch_id)), "statements", "batch")
+        stated = admissible(with_publication(arrivals, releases)).withColumn("batch", F.lit(batch_id))
+        self._write(stated, "statements", "batch")
         month = F.coalesce("year", F.lit(0)) * 12 + F.col("month")
         touched = [r.m for r in stated.select(month.alias("m")).distinct().collect()]  # bounded by the time span
-        # Two batches can hold the same release.
-        known = statements(self._read("statements", _STATEMENTS).filter(month.isin(touched)))
-        self._write(versions(known), "history")
+        # Dealt by month and carrier once, which serves the grouping of statements and of versions and puts a
+        # month into few files. Two batches can hold the same release.
+        known = (self._read("statements", _STATEMENTS).filter(month.isin(touched))
+                 .repartition("year", "month", "carrier"))
+        self._write(versions(statements(known)), "history")
 
 
 PANEL_HISTORY_SQL = f"""

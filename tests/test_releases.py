@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.history import PanelHistory, as_of
 from tarmac.operators.prepare import audit_panel, prepare_panel
-from tarmac.operators.quality import validate_rows
+from tarmac.operators.quality import validate_rows, write_validated
 from tarmac.operators.releases import ReleaseUpserter, current_panel
 from tarmac.operators.revisions import revision_impact
 from tarmac.operators.sequence import number_rows
 from tarmac.plans.refresh import panel_features, refresh_features
-from tarmac.session import scratch_path
+from tarmac.session import ensure_checkpoint_dir, scratch_path
 from tarmac.sources import ARRIVAL_SCHEMA
 
 
@@ -130,3 +131,17 @@ def test_revision_impact_by_hand(spark):
     assert (got[3].rows, got[3].keys_restated, got[3].keys_changed) == (2, 1, 1)
     assert (got[3].rate_before, got[3].rate_after) == pytest.approx((1 / 10, 1 / 11))
     assert (got[4].rate_before, got[4].rate_after) == pytest.approx((1 / 30, 1 / 31))
+
+
+def _checkpoints(spark):
+    """Serialised copies of whole tables, which take several times their Parquet size."""
+    return {name for name in os.listdir(ensure_checkpoint_dir(spark).removeprefix("file:")) if name.startswith("rdd-")}
+
+
+def test_history_keeps_statements_as_they_came(spark):
+    before = _checkpoints(spark)
+    history = PanelHistory(spark, scratch_path(spark, "statements"))
+    history.add(_arrivals(spark), _releases(spark), "all")
+    assert spark.read.parquet(f"{history.root}/statements").count() == 6
+    assert history.table().filter("month = 1 AND carrier = 'AA'").count() == 2
+    assert _checkpoints(spark) == before
