@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import CAUSE_COUNT_COLS
+from tarmac.session import stored
 from tarmac.sources import ARRIVAL_SCHEMA
 
 REASONS = ["cause_count_gap", "delayed_exceeds_flights", "invalid_month", "nonpositive_flights",
@@ -74,7 +75,7 @@ def reason_counts(validated: DataFrame) -> DataFrame:
 
 def write_validated(validated: DataFrame, out_dir: str) -> dict:
     """Writes ``accepted`` (ok rows) and ``quarantined`` (with reasons); returns counts."""
-    validated = validated.checkpoint(eager=True)
+    validated = stored(validated, "validated")
     validated.filter(F.col("status") == "ok").drop("reasons", "status") \
         .write.mode("overwrite").parquet(os.path.join(out_dir, "accepted"))
     validated.filter(F.col("status") != "ok").drop("status") \

@@ -145,3 +145,11 @@ def test_history_keeps_statements_as_they_came(spark):
     assert spark.read.parquet(f"{history.root}/statements").count() == 6
     assert history.table().filter("month = 1 AND carrier = 'AA'").count() == 2
     assert _checkpoints(spark) == before
+
+
+def test_validated_rows_are_written_without_a_serialised_copy(spark):
+    places = spark.createDataFrame([("AA", "X")], "carrier string, airport string")
+    before = _checkpoints(spark)
+    found = write_validated(validate_rows(_arrivals(spark), places, places), scratch_path(spark, "validated"))
+    assert found == {"invalid_month": 1, "repeated_row": 1, "unknown_carrier": 1, "cause_count_gap": 7}
+    assert _checkpoints(spark) == before
