@@ -138,6 +138,16 @@ def _checkpoints(spark):
     return {name for name in os.listdir(ensure_checkpoint_dir(spark).removeprefix("file:")) if name.startswith("rdd-")}
 
 
+def test_batches_keep_rows_as_they_came(spark):
+    before = _checkpoints(spark)
+    upserter = ReleaseUpserter(spark, scratch_path(spark, "as-they-came"))
+    touched = upserter.apply(_arrivals(spark), _releases(spark), "all")
+    assert sorted(map(tuple, touched.collect())) == [(2016, 1), (2016, 2)]
+    stored = spark.read.parquet(upserter._path("changes", "all"))
+    assert stored.count() == 6 and upserter.panel().count() == 3
+    assert _checkpoints(spark) == before
+
+
 def test_history_keeps_statements_as_they_came(spark):
     before = _checkpoints(spark)
     history = PanelHistory(spark, scratch_path(spark, "statements"))
