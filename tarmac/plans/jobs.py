@@ -252,7 +252,8 @@ def delay_change_drivers(spark, data_dir):
 
 
 def traffic_recovery(spark, data_dir):
-    panel = current_panel(_raw(spark, data_dir), read_releases(spark, data_dir))
+    panel = current_panel(_raw(spark, data_dir), read_releases(spark, data_dir),
+                          ["year", "month", "airport", "arr_flights", "arr_del15"])
     return adjusted.traffic_recovery(panel)
 
 

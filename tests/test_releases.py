@@ -148,6 +148,16 @@ def test_batches_keep_rows_as_they_came(spark):
     assert _checkpoints(spark) == before
 
 
+def test_some_columns_of_the_panel_equal_those_of_the_whole(spark):
+    # Made-up ties: two rows of one release differ in one figure each.
+    rows = _arrivals(spark, [*ROWS, _row(2, "AA", "X", 32.0, 4), _row(1, "BB", "X", 9.0, 1)])
+    wanted = ["year", "month", "airport", "arr_flights"]
+    some = current_panel(rows, _releases(spark), wanted)
+    assert sorted(some.collect()) == sorted(current_panel(rows, _releases(spark)).select(*wanted).collect())
+    above_scan = some._jdf.queryExecution().optimizedPlan().toString().split("LogicalRDD")[0]
+    assert "arr_flights" in above_scan and "late_aircraft_delay" not in above_scan
+
+
 def test_history_keeps_statements_as_they_came(spark):
     before = _checkpoints(spark)
     history = PanelHistory(spark, scratch_path(spark, "statements"))
