@@ -53,9 +53,7 @@ class ReleaseStream:
     def _each_batch(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.upserter.apply(batch, self.releases(), str(batch_id), skip_applied=False)
         if self.yearly:
-            # One row per month: small enough to broadcast whatever the panel's size.
-            totals = (self.upserter.panel()
-                      .join(F.broadcast(touched), ["year", "month"], "left_semi")
+            totals = (self.upserter.months(touched, ["year", "month", "arr_flights", "arr_del15"])
                       .groupBy("year", "month").agg(F.sum("arr_flights").alias("flights"),
                                                     F.sum("arr_del15").alias("delayed")))
             totals.write.mode("overwrite").parquet(f"{self.monthly_path}/batch={batch_id}")

@@ -158,6 +158,13 @@ def test_some_columns_of_the_panel_equal_those_of_the_whole(spark):
     assert "arr_flights" in above_scan and "late_aircraft_delay" not in above_scan
 
 
+def test_totals_of_a_month_read_that_month_only(spark):
+    upserter = ReleaseUpserter(spark, scratch_path(spark, "months"))
+    upserter.apply(_arrivals(spark), _releases(spark), "all")
+    touched = spark.createDataFrame([(2016, 2)], "year int, month int")
+    assert [tuple(r) for r in upserter.months(touched, ["month", "arr_flights"]).collect()] == [(2, 31.0)]
+
+
 def test_history_keeps_statements_as_they_came(spark):
     before = _checkpoints(spark)
     history = PanelHistory(spark, scratch_path(spark, "statements"))
