@@ -23,3 +23,9 @@ def test_later_fits_leave_earlier_results_readable(spark, root):
     assert rows["ridge"].rmse < base.rmse
     assert all(r.mae <= r.rmse and r.r2 <= 1 for r in rows.values())
     assert run.predictions().groupBy("model").count().select("count").distinct().count() == 1
+
+
+def test_only_tables_that_are_read_again_are_written(spark, root):
+    run = TrainingRun(spark, read_arrivals(spark, os.path.join(root, "sf0.001")), scratch_path(spark, "prepared"))
+    run.prepare()
+    assert sorted(os.listdir(run.out_dir.removeprefix("file:"))) == ["design", "features"]
