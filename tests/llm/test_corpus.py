@@ -303,6 +303,18 @@ def test_languages_on_held_out_texts(spark, root):
     assert {r.lang_pred for r in language.identify(odd, {"languages": ["en"], "machines": {}}).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_every_text(spark):
+    # Made-up texts: each of the last three is the only one with its letters.
+    rare = [b"zq zq zq zq", b"xj xj xj xj", b"vk vk vk vk"]
+    rows = [("the river runs slowly", "en")] * 900 + [("der Fluss ist breit", "de")] * 9
+    common = [(i, *row) for i, row in enumerate(rows)]
+    learned, without = (language.train(spark.createDataFrame(own, "doc_id long, text string, lang string"))
+                        for own in (common + [(1000 + i, t.decode(), "en") for i, t in enumerate(rare)], common))
+    for text in rare:
+        said, before = (language.features(text) @ m["machines"]["de", "en"][0] for m in (learned, without))
+        assert said < before - 0.001  # below 0 is English
+
+
 def test_license_notices(spark):
     rows = [(1, "words before. licensed under the APACHE license version 2.0 after"), (2, None), (3, ""),
             (4, "Released under the MIT License.\nThis work is licensed under the GNU General Public "
