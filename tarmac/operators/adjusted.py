@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import month_start, ratio
 from tarmac.operators.releases import RELEASE_UPSERT_SQL
+from tarmac.session import spread
 
 
 def comparable_rows(arrivals: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def carrier_mix_adjusted_rate(arrivals: DataFrame) -> DataFrame:
     and month once, which serves both the pooled rate and the first sum per carrier.
     """
     place = ["airport", "year", "month"]
-    routes = (comparable_rows(arrivals).repartition(*place).groupBy(*place, "carrier")
+    routes = (spread(comparable_rows(arrivals), *place).groupBy(*place, "carrier")
               .agg(F.sum("arr_flights").alias("flights"), F.sum("arr_del15").alias("delayed")))
     here = Window.partitionBy(*place)  # the carriers of one airport in one month
     rate = F.sum("delayed").over(here) / F.sum("flights").over(here)
