@@ -64,11 +64,12 @@ def delay_change_drivers(arrivals: DataFrame) -> DataFrame:
     Per month and carrier: ``rate_effect`` (its routes run later), ``mix_effect`` (traffic moved to later
     routes), ``start_effect`` and ``end_effect`` (routes that began or ended), which add up over all
     carriers to ``rate_change``. Both years of a route meet in one group by counting every row for
-    its own month and for the one a year later, so nothing is joined but the monthly totals.
+    its own month and for the one a year later, so nothing is joined but the monthly totals. Rows are
+    dealt by airport, carrier and month once, which serves both groupings.
     """
     route = ["airport", "carrier", "year", "month"]
     sums = [F.sum("arr_flights").alias("flights"), F.sum("arr_del15").alias("delayed")]
-    routes = comparable_rows(arrivals).groupBy(*route).agg(*sums)
+    routes = spread(comparable_rows(arrivals), "airport", "carrier", "month").groupBy(*route).agg(*sums)
     months = routes.groupBy("year", "month").agg(F.sum("flights").alias("all"), F.sum("delayed").alias("late"))
     before = months.select((F.col("year") + 1).alias("year"), "month", F.col("all").alias("all0"),
                            F.col("late").alias("late0"))

@@ -9,7 +9,7 @@ from tarmac.operators import adjusted
 from tarmac.sources import read_arrivals
 from tests.compare import assert_same
 
-GROUPING = [adjusted.carrier_mix_adjusted_rate]
+GROUPING = [adjusted.carrier_mix_adjusted_rate, adjusted.delay_change_drivers]
 
 
 @pytest.mark.parametrize("query", GROUPING, ids=lambda q: q.__name__)
