@@ -16,7 +16,7 @@ from tarmac.config import CAUSE_COUNT_COLS, KEY_COLS, MEASURE_COLS, SEED
 from tarmac.functions.columns import (cyclic_month_cos, cyclic_month_sin, peak_season_flag,
                                       ratio)
 from tarmac.operators.quantiles import exact_quantiles
-from tarmac.session import ship_package
+from tarmac.session import ship_package, spread
 
 
 def _unpivot(df: DataFrame, cols: list[str], name: str = "column_name",
@@ -341,7 +341,7 @@ def volume_delay_sample(df: DataFrame, n: int = 3000, seed: int = SEED) -> DataF
     at most ``n``), and the same seed and rows give the same sample.
     """
     eligible = df.filter(F.col("arr_flights").isNotNull() & F.col("arr_del15").isNotNull())
-    copies = (eligible.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = (spread(eligible, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))))
     key = F.xxhash64(F.lit(seed), "_copy", *[F.col(c) for c in df.columns])
     return copies.orderBy(key).limit(n).select(*df.columns)

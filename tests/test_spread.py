@@ -5,11 +5,11 @@ from __future__ import annotations
 import pytest
 
 from tarmac import session
-from tarmac.operators import adjusted
+from tarmac.operators import adjusted, profile
 from tarmac.sources import read_arrivals
 from tests.compare import assert_same
 
-GROUPING = [adjusted.carrier_mix_adjusted_rate, adjusted.delay_change_drivers]
+GROUPING = [adjusted.carrier_mix_adjusted_rate, adjusted.delay_change_drivers, profile.volume_delay_sample]
 
 
 @pytest.mark.parametrize("query", GROUPING, ids=lambda q: q.__name__)
