@@ -45,6 +45,12 @@ def test_languages(spark):
     assert sorted(found) == [i for i in range(15) if i % 5 < 2]
 
 
+def test_each_language_is_predicted_once(spark, words):
+    kept = pipeline.keep_languages(spark, _docs(spark, words, "en"), "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_personal_data_is_masked(spark, words):
     # Made-up address and number.
     texts = [words[0] + " write to ann@example.org or +1 202 555 0143 now", words[1], None]
