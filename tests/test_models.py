@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.models import evaluate as E
 from tarmac.models.boosting import HistogramBooster
 from tarmac.models.linear import MeanBaseline, RidgeRegression
+from tarmac.models.trees import find_nodes
 
 KEYS = ["year", "month", "carrier", "airport", "release_id"]
 
@@ -114,3 +115,29 @@ def test_trees_do_not_depend_on_how_rows_are_spread(spark):
     assert many.blocks(df, many.bin_edges(df), 0.0, df.count()).getNumPartitions() == 6
     for a, b in zip(one.fit(df).trees, many.fit(df).trees, strict=True):
         assert (a.feature == b.feature).all() and (a.bin == b.bin).all() and (a.value == b.value).all()
+
+
+def test_rows_reach_the_node_that_their_splits_lead_to():
+    rng = np.random.default_rng(3)
+    for depth, top in ((3, 128), (6, 128), (9, 300)):
+        size = 2 ** (depth + 1) - 1
+        bins = rng.integers(0, top, (4, 200)).astype(np.uint8 if top < 256 else np.uint16)
+        feature, split_bin = np.full(size, -1), rng.integers(0, top, size)
+        inner = size // 2
+        feature[:inner] = rng.integers(-1, 4, inner)  # some splits lie below a leaf
+        feature[0] = 2
+        expected = []
+        for row in bins.T:
+            node = 0
+            while feature[node] >= 0:
+                node = 2 * node + 1 + int(row[feature[node]] > split_bin[node])
+            expected.append(node)
+        assert find_nodes(feature, split_bin, bins).tolist() == expected
+
+
+def test_blocks_carry_keys_only_to_draw_rows(spark):
+    df = _design(spark)
+    for subsample, n_keys in ((1.0, 0), (0.8, 600)):
+        spec = HistogramBooster("b", features=["x1", "x2"], subsample=subsample)
+        blocks = spec.blocks(df, spec.bin_edges(df), 0.0, 600).collect()
+        assert sum(len(b.keys) for b in blocks) == n_keys
